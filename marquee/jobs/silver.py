@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import clean, reports
+from marquee.operators import clean, companies, dashboard, monitor, reports, scenarios, workbook
 from marquee.session import use_utc
 from marquee.sources.tables import read_table
 
 SILVER_VIEW = "dim_movies_cleaned"
+BRIDGE_VIEW = "lk_genre_analysis"
+SCORECARD_VIEW = "v_automation_scorecard"
 
 
 def raw_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +79,161 @@ def country_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.company_list(silver(spark, data_dir))
+
+
+def _export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.export_rows(silver(spark, data_dir))
+
+
+def _bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.genre_bridge(silver(spark, data_dir))
+
+
+def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.market_kpis(silver(spark, data_dir))
+
+
+def language_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.language_market(silver(spark, data_dir))
+
+
+def genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the movie-genre bridge and register it as the SQL view ``lk_genre_analysis``."""
+    bridge = _bridge(spark, data_dir)
+    bridge.createOrReplaceTempView(BRIDGE_VIEW)
+    return bridge
+
+
+def genre_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.genre_saturation(_bridge(spark, data_dir))
+
+
+def financial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.financial_kpis(silver(spark, data_dir))
+
+
+def portfolio_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.portfolio_ratios(silver(spark, data_dir))
+
+
+def release_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.release_heatmap(silver(spark, data_dir))
+
+
+def audience_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.audience_kpis(silver(spark, data_dir))
+
+
+def rating_roi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.rating_roi_trend(silver(spark, data_dir))
+
+
+def yearly_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.yearly_financials(silver(spark, data_dir))
+
+
+def profit_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.profit_leaders(silver(spark, data_dir))
+
+
+def roi_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.roi_leaders(silver(spark, data_dir))
+
+
+def popularity_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.popularity_leaders(silver(spark, data_dir))
+
+
+def prestige_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.prestige_leaders(silver(spark, data_dir))
+
+
+def budget_revenue_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.budget_revenue_points(silver(spark, data_dir))
+
+
+def rating_roi_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.rating_roi_points(silver(spark, data_dir))
+
+
+def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.cohort_filter(silver(spark, data_dir), **dashboard.DEFAULT_COHORT)
+
+
+def genre_language_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.genre_language_roi(_bridge(spark, data_dir))
+
+
+def tier_language_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.tier_language_matrix(_export(spark, data_dir))
+
+
+def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbook.filter_domains(_export(spark, data_dir))
+
+
+def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = silver(spark, data_dir)
+    return workbook.genre_summary(reports.export_rows(m), reports.genre_names(m))
+
+
+def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = silver(spark, data_dir)
+    return workbook.country_summary(reports.export_rows(m), reports.country_names(m))
+
+
+def language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbook.language_summary(_export(spark, data_dir))
+
+
+def budget_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbook.budget_tier_summary(_export(spark, data_dir))
+
+
+def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "company_aliases")
+
+
+def sync_genre_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return companies.sync_genre_list(silver(spark, data_dir))
+
+
+def sync_country_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return companies.sync_country_list(silver(spark, data_dir))
+
+
+def sync_company_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return companies.sync_company_list(silver(spark, data_dir), _aliases(spark, data_dir))
+
+
+def canonical_company_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return companies.canonical_company_credits(silver(spark, data_dir), _aliases(spark, data_dir))
+
+
+def parent_studio_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return companies.parent_studio_efficiency(silver(spark, data_dir), _aliases(spark, data_dir))
+
+
+def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scenarios.score_scenarios(silver(spark, data_dir),
+                                     read_table(spark, data_dir, "scenarios"))
+
+
+def ingest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the scorecard and register it as the SQL view ``v_automation_scorecard``."""
+    raw = raw_movies(spark, data_dir)
+    card = monitor.ingest_scorecard(spark, raw, clean.clean_movies(raw))
+    card.createOrReplaceTempView(SCORECARD_VIEW)
+    return card
+
+
+def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.approx_distinct_movies(raw_movies(spark, data_dir))
+
+
+def approx_roi_quantiles_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.approx_roi_quantiles_by_language(silver(spark, data_dir))
+
+
+def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.top_companies(silver(spark, data_dir))

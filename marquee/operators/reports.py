@@ -53,11 +53,9 @@ def budget_tier_efficiency(m: DataFrame) -> DataFrame:
 
 
 def above_mean(m: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is strictly above the whole-table mean (a one-row broadcast join)."""
-    mean = m.agg(F.avg(col).alias("_mean"))
-    return (m.crossJoin(F.broadcast(mean))
-            .filter(F.col(col) > F.col("_mean"))
-            .drop("_mean"))
+    """Rows whose ``col`` is strictly above the whole-table mean (an uncorrelated scalar
+    subquery, evaluated once)."""
+    return m.filter(F.col(col) > m.select(F.avg(col)).scalar())
 
 
 def popular_underperformers(m: DataFrame, k: int = 10) -> DataFrame:
@@ -108,9 +106,9 @@ def language_efficiency(m: DataFrame, more_than: int = 10) -> DataFrame:
             .orderBy(F.col("avg_profit").desc_nulls_last(), "language_name"))
 
 
-def dashboard_export(m: DataFrame) -> DataFrame:
-    """Every silver movie with release year, month number and short tier, newest first."""
-    return (m.select(
+def export_rows(m: DataFrame) -> DataFrame:
+    """The spreadsheet export's rows, unordered (the input of the workbook sheets)."""
+    return m.select(
         "id", "title", "release_date",
         F.year("release_date").alias("release_year"),
         F.month("release_date").alias("release_month"),
@@ -118,22 +116,37 @@ def dashboard_export(m: DataFrame) -> DataFrame:
         "language_name", "genres", "production_companies", "production_countries",
         "is_adult_content", "vote_average", "vote_count",
         C.budget_band(F.col("budget"), C.SHORT_TIER_LABELS).alias("budget_tier"),
-    ).orderBy(F.col("release_date").desc_nulls_last(), F.col("id").asc_nulls_last()))
+    )
+
+
+def dashboard_export(m: DataFrame) -> DataFrame:
+    """Every silver movie with release year, month number and short tier, newest first."""
+    return export_rows(m).orderBy(F.col("release_date").desc_nulls_last(),
+                                  F.col("id").asc_nulls_last())
 
 
 def _list_parts(m: DataFrame, col: str, out: str) -> DataFrame:
     return m.select(F.explode(C.split_trimmed(F.col(col))).alias(out))
 
 
+def genre_names(m: DataFrame) -> DataFrame:
+    """Distinct trimmed genre names, placeholders included, unordered."""
+    return _list_parts(m, "genres", "genre_name").distinct()
+
+
+def country_names(m: DataFrame) -> DataFrame:
+    """Distinct trimmed production country names, placeholders included, unordered."""
+    return _list_parts(m, "production_countries", "country_name").distinct()
+
+
 def genre_list(m: DataFrame) -> DataFrame:
     """Distinct trimmed genre names, placeholders included, ascending."""
-    return _list_parts(m, "genres", "genre_name").distinct().orderBy("genre_name")
+    return genre_names(m).orderBy("genre_name")
 
 
 def country_list(m: DataFrame) -> DataFrame:
     """Distinct trimmed production country names, placeholders included, ascending."""
-    return (_list_parts(m, "production_countries", "country_name")
-            .distinct().orderBy("country_name"))
+    return country_names(m).orderBy("country_name")
 
 
 def company_list(m: DataFrame, at_least: int = 5) -> DataFrame:

@@ -35,3 +35,49 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, scale, name, job, sql):
     data_dir = os.path.join(data_root, scale)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+from marquee.operators import companies, dashboard, monitor, scenarios, workbook  # noqa: E402
+
+MORE_CASES = [
+    ("market_kpis", jobs.market_kpis, dashboard.MARKET_KPIS_SQL),
+    ("language_market", jobs.language_market, dashboard.LANGUAGE_MARKET_SQL),
+    ("genre_bridge", jobs.genre_bridge, dashboard.GENRE_BRIDGE_SQL),
+    ("genre_saturation", jobs.genre_saturation, dashboard.GENRE_SATURATION_SQL),
+    ("financial_kpis", jobs.financial_kpis, dashboard.FINANCIAL_KPIS_SQL),
+    ("portfolio_ratios", jobs.portfolio_ratios, dashboard.PORTFOLIO_RATIOS_SQL),
+    ("release_heatmap", jobs.release_heatmap, dashboard.RELEASE_HEATMAP_SQL),
+    ("audience_kpis", jobs.audience_kpis, dashboard.AUDIENCE_KPIS_SQL),
+    ("rating_roi_trend", jobs.rating_roi_trend, dashboard.RATING_ROI_TREND_SQL),
+    ("yearly_financials", jobs.yearly_financials, dashboard.YEARLY_FINANCIALS_SQL),
+    ("profit_leaders", jobs.profit_leaders, dashboard.PROFIT_LEADERS_SQL),
+    ("roi_leaders", jobs.roi_leaders, dashboard.ROI_LEADERS_SQL),
+    ("popularity_leaders", jobs.popularity_leaders, dashboard.POPULARITY_LEADERS_SQL),
+    ("prestige_leaders", jobs.prestige_leaders, dashboard.PRESTIGE_LEADERS_SQL),
+    ("budget_revenue_points", jobs.budget_revenue_points, dashboard.BUDGET_REVENUE_POINTS_SQL),
+    ("rating_roi_points", jobs.rating_roi_points, dashboard.RATING_ROI_POINTS_SQL),
+    ("cohort_filter", jobs.cohort_filter, dashboard.COHORT_FILTER_SQL),
+    ("genre_language_roi", jobs.genre_language_roi, dashboard.GENRE_LANGUAGE_ROI_SQL),
+    ("tier_language_matrix", jobs.tier_language_matrix, workbook.TIER_LANGUAGE_MATRIX_SQL),
+    ("filter_domains", jobs.filter_domains, workbook.FILTER_DOMAINS_SQL),
+    ("genre_summary", jobs.genre_summary, workbook.GENRE_SUMMARY_SQL),
+    ("country_summary", jobs.country_summary, workbook.COUNTRY_SUMMARY_SQL),
+    ("language_summary", jobs.language_summary, workbook.LANGUAGE_SUMMARY_SQL),
+    ("budget_tier_summary", jobs.budget_tier_summary, workbook.BUDGET_TIER_SUMMARY_SQL),
+    ("sync_genre_list", jobs.sync_genre_list, companies.SYNC_GENRE_LIST_SQL),
+    ("sync_country_list", jobs.sync_country_list, companies.SYNC_COUNTRY_LIST_SQL),
+    ("sync_company_list", jobs.sync_company_list, companies.SYNC_COMPANY_LIST_SQL),
+    ("canonical_company_credits", jobs.canonical_company_credits,
+     companies.CANONICAL_COMPANY_CREDITS_SQL),
+    ("parent_studio_efficiency", jobs.parent_studio_efficiency,
+     companies.PARENT_STUDIO_EFFICIENCY_SQL),
+    ("score_scenarios", jobs.score_scenarios, scenarios.SCORE_SCENARIOS_SQL),
+    ("ingest_scorecard", jobs.ingest_scorecard, monitor.INGEST_SCORECARD_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_dashboard_matches_reference_sql(spark, data_root, scale, name, job, sql):
+    data_dir = os.path.join(data_root, scale)
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
