@@ -48,12 +48,14 @@ class TableStore:
     """A table folder with atomic whole-table replacement and keyed, repeatable appends."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 fmt: str = "parquet", options: dict | None = None):
+                 fmt: str = "parquet", options: dict | None = None,
+                 read_options: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.fmt = fmt
         self.options = dict(options or {})
+        self.read_options = dict(read_options if read_options is not None else self.options)
 
     # -- snapshots -------------------------------------------------------------------------
     def versions(self) -> list[int]:
@@ -77,16 +79,29 @@ class TableStore:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a snapshot (the newest complete one by default), appends included."""
+    def read(self, version: int | None = None, batches: bool = True,
+             exclude: tuple[str, ...] = ()) -> DataFrame:
+        """The rows of a snapshot (the newest complete one by default).
+
+        With ``batches=False`` only the rows its replacement wrote are read, not the batches
+        appended since; ``exclude`` leaves out the named batches.
+        """
         number = self.current_version() if version is None else version
         if number is None:
             return self.spark.createDataFrame([], self.schema)
-        reader = (self.spark.read.schema(self.schema).format(self.fmt)
-                  .option("recursiveFileLookup", "true"))
-        for key, value in self.options.items():
-            reader = reader.option(key, value)
-        return reader.load(self._version_path(number))
+        path = self._version_path(number)
+        fs, jvm = _hadoop_fs(self.spark, path)
+        globs = [f"{path}/part-*"]
+        if batches:
+            skipped = {self._batch_path(number, key) for key in exclude}
+            for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")) or []:
+                folder = f"{path}/{status.getPath().getName()}"
+                if folder not in skipped:
+                    globs.append(f"{folder}/part-*")
+        found = [g for g in globs if fs.globStatus(jvm.org.apache.hadoop.fs.Path(g))]
+        if not found:
+            return self.spark.createDataFrame([], self.schema)
+        return self._reader().option("recursiveFileLookup", "true").load(found)
 
     def _writer(self, df: DataFrame):
         writer = df.write.format(self.fmt)
@@ -101,18 +116,39 @@ class TableStore:
             self._version_path(number))
         return number
 
-    def append(self, df: DataFrame, batch_key: str, skip_empty: bool = True) -> bool:
-        """Add ``df`` to the current snapshot under ``batch_key``.
+    def _batch_path(self, number: int, batch_key: str) -> str:
+        safe_key = re.sub(r"[^0-9A-Za-z_.-]", "_", batch_key)
+        return f"{self._version_path(number)}/batch={safe_key}"
+
+    def append(self, df: DataFrame, batch_key: str, skip_empty: bool = True) -> DataFrame:
+        """Add ``df`` to the current snapshot under ``batch_key`` and return the rows added,
+        read back from where they were written.
 
         Writing the same key again replaces that batch, so a retried append adds its rows
-        once. Returns False, writing nothing, when ``skip_empty`` and there are no rows.
+        once. With ``skip_empty`` an empty ``df`` writes nothing.
         """
-        if skip_empty and df.isEmpty():
-            return False
         number = self.current_version()
         if number is None:
-            number = self.replace(df.limit(0))
-        safe_key = re.sub(r"[^0-9A-Za-z_.-]", "_", batch_key)
-        target = f"{self._version_path(number)}/batch={safe_key}"
+            number = self.replace(self.spark.createDataFrame([], self.schema))
+        target = self._batch_path(number, batch_key)
+        if skip_empty and df.isEmpty():
+            return self.spark.createDataFrame([], self.schema)
         self._writer(df.select(self.schema.fieldNames())).mode("overwrite").save(target)
-        return True
+        return self._reader().load(target)
+
+    def _reader(self):
+        reader = self.spark.read.schema(self.schema).format(self.fmt)
+        for key, value in self.read_options.items():
+            reader = reader.option(key, value)
+        return reader
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _hadoop_fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (parents included), as a record that a step finished."""
+    fs, jvm = _hadoop_fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
