@@ -199,16 +199,21 @@ FROM (
 ) WHERE rn = 1
 """
 
-COMPACTED_SQL = f"""
+def compacted_sql(source: str = "movies_raw") -> str:
+    """Compaction of the raw rows in ``source`` (a table, view or CTE name)."""
+    return f"""
 SELECT {", ".join(schemas.RAW_COLUMNS)} FROM (
     SELECT *, row_number() OVER (
         PARTITION BY id ORDER BY {_order_sql("budget + revenue", COMPACTION_TIE_BREAK)}
     ) AS rn
-    FROM movies_raw
+    FROM {source}
 ) WHERE rn = 1
 """
 
 
+COMPACTED_SQL = compacted_sql()
+
+
 def over_silver(select: str) -> str:
     """A statement that reads the silver table as ``silver``."""
     return f"WITH silver AS ({SILVER_SQL})\n{select}"

@@ -200,33 +200,48 @@ _RAW = ", ".join(schemas.RAW_COLUMNS)
 _STRICT_DATE = ("CASE WHEN regexp_matches(release_date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') "
                 "THEN TRY_CAST(release_date AS DATE) END")
 
-DISCOVER_RECENT_SQL = f"""
+def discover_recent_sql(day: dt.date = _T) -> str:
+    return f"""
 SELECT DISTINCT r.id AS id FROM (
     SELECT unnest(results) AS r FROM discovery_pages
-    WHERE kind = 'daily' AND status_code = 200 AND date_to = '{_T.isoformat()}'
+    WHERE kind = 'daily' AND status_code = 200 AND date_to = '{day.isoformat()}'
 ) WHERE r.id IS NOT NULL
 """
 
-LATEST_OBSERVATIONS_SQL = f"""
+
+def latest_observations_sql(day: dt.date = _T) -> str:
+    return f"""
 SELECT movie_id AS requested_id, {_RAW} FROM (
     SELECT *, row_number() OVER (PARTITION BY movie_id
                                  ORDER BY fetched_at DESC, fetch_id DESC) AS pick
-    FROM ({landed.FLATTENED_FETCHES_SQL}) WHERE run_date = DATE '{_T.isoformat()}'
+    FROM ({landed.FLATTENED_FETCHES_SQL}) WHERE run_date = DATE '{day.isoformat()}'
 ) WHERE pick = 1
 """
 
-ENRICH_IDS_SQL = f"""
-SELECT o.* FROM ({DISCOVER_RECENT_SQL}) d
-JOIN ({LATEST_OBSERVATIONS_SQL}) o ON o.requested_id = d.id
-"""
 
-REFRESH_CANDIDATES_SQL = f"""
-SELECT id FROM movies_raw WHERE {_STRICT_DATE} >= DATE '{_SINCE.isoformat()}'
+def enrich_ids_sql(day: dt.date = _T) -> str:
+    return f"""
+SELECT o.* FROM ({discover_recent_sql(day)}) d
+JOIN ({latest_observations_sql(day)}) o ON o.requested_id = d.id
 """
 
-REFRESH_ROWS_SQL = f"""
+
+def refresh_rows_sql(day: dt.date = _T, source: str = "movies_raw") -> str:
+    since = day - dt.timedelta(days=REFRESH_DAYS)
+    return f"""
 SELECT {", ".join("o." + c for c in schemas.RAW_COLUMNS)}
-FROM ({REFRESH_CANDIDATES_SQL}) c JOIN ({LATEST_OBSERVATIONS_SQL}) o ON o.requested_id = c.id
+FROM (SELECT id FROM {source} WHERE {_STRICT_DATE} >= DATE '{since.isoformat()}') c
+JOIN ({latest_observations_sql(day)}) o ON o.requested_id = c.id
+"""
+
+
+DISCOVER_RECENT_SQL = discover_recent_sql()
+LATEST_OBSERVATIONS_SQL = latest_observations_sql()
+ENRICH_IDS_SQL = enrich_ids_sql()
+REFRESH_ROWS_SQL = refresh_rows_sql()
+
+REFRESH_CANDIDATES_SQL = f"""
+SELECT id FROM movies_raw WHERE {_STRICT_DATE} >= DATE '{_SINCE.isoformat()}'
 """
 
 STRATIFIED_TOP_SQL = over_silver("""

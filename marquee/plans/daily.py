@@ -80,3 +80,31 @@ def replay_daily_runs(spark: SparkSession, store: TableStore, pages: DataFrame,
         daily_ingest_run(spark, store, pages, payloads, aliases, extracts_root, as_of)
         day += dt.timedelta(days=1)
     return store.read()
+
+
+# Reference SQL (DuckDB dialect) for the daily job and its replay.
+
+def daily_run_sql(day: dt.date, source: str = "movies_raw") -> str:
+    """The raw table after the daily job for ``day`` over the raw rows in ``source``."""
+    raw = ", ".join(schemas.RAW_COLUMNS)
+    return f"""
+WITH b1 AS (
+    SELECT {raw} FROM {source}
+    UNION ALL SELECT {raw} FROM ({ingest.enrich_ids_sql(day)})
+), b2 AS ({clean.compacted_sql("b1")})
+SELECT * FROM b2
+UNION ALL {ingest.refresh_rows_sql(day, "b2")}
+"""
+
+
+def replay_sql(first: dt.date, last: dt.date) -> str:
+    """The raw table after the daily job for every day from ``first`` to ``last``."""
+    steps, source, day = [], "movies_raw", first
+    while day <= last:
+        name = f"day_{day:%Y%m%d}"
+        steps.append(f"{name} AS ({daily_run_sql(day, source)})")
+        source, day = name, day + dt.timedelta(days=1)
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {source}"
+
+
+DAILY_INGEST_RUN_SQL = daily_run_sql(ingest.DEFAULT_AS_OF.date())

@@ -50,3 +50,21 @@ PLAN_CASES = [
 def test_plans_match_reference_sql(spark, data_root, scale, name, job, sql):
     data_dir = os.path.join(data_root, scale)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+import datetime as dt  # noqa: E402
+
+from marquee.plans import daily  # noqa: E402
+
+RUN_CASES = [
+    ("daily_ingest_run", jobs.daily_ingest_run, daily.DAILY_INGEST_RUN_SQL),
+    ("replay_daily_runs", jobs.replay_daily_runs,
+     daily.replay_sql(dt.date(2026, 6, 24), dt.date(2026, 6, 30))),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", RUN_CASES, ids=[c[0] for c in RUN_CASES])
+def test_daily_runs_match_reference_sql(spark, data_root, scale, name, job, sql):
+    data_dir = os.path.join(data_root, scale)
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
