@@ -25,6 +25,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landed_pattern(data_dir: str, name: str) -> str:
+    """Glob matching every landed file of a table in a landing folder (``<name>*.parquet``),
+    the path a file stream watches for new arrivals."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema (never inferred)."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
