@@ -108,3 +108,4 @@ def replay_sql(first: dt.date, last: dt.date) -> str:
 
 
 DAILY_INGEST_RUN_SQL = daily_run_sql(ingest.DEFAULT_AS_OF.date())
+REPLAY_DAILY_RUNS_SQL = replay_sql(dt.date(2026, 6, 24), dt.date(2026, 6, 30))
