@@ -62,11 +62,17 @@ def ingest_scorecard(spark: SparkSession, raw: DataFrame, m: DataFrame,
     )
 
 
-def approx_distinct_movies(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct movies per UTC load day (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_movies(raw: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct movies per UTC load day, from one HyperLogLog sketch per day.
+
+    The sketches (Apache DataSketches, 2^``lg_config_k`` buckets, relative standard error
+    about 0.4% at the default) stay small for days with few movies, are merged map-side
+    and could be unioned across days for rollups.
+    """
     return (raw.filter(F.col("ingested_at").isNotNull())
             .groupBy(F.substring("ingested_at", 1, 10).alias("load_day"))
-            .agg(F.approx_count_distinct("id", rsd).alias("approx_movies"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k))
+                 .alias("approx_movies"))
             .orderBy("load_day"))
 
 

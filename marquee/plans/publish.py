@@ -68,6 +68,10 @@ def sync_export(m: DataFrame) -> DataFrame:
     )
 
 
+def _one_sorted_file(df: DataFrame, order) -> DataFrame:
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def extract_store(spark: SparkSession, root: str, name: str) -> TableStore:
     folder, schema = EXTRACTS[name]
     return TableStore(spark, f"{root.rstrip('/')}/{folder}", schema, fmt="csv",
@@ -78,29 +82,28 @@ def publish_extracts(spark: SparkSession, m: DataFrame, aliases: DataFrame,
                      root: str) -> DataFrame:
     """Write the four extracts over silver ``m`` and return ``File, Rows`` per extract.
 
-    Silver is persisted for the four writes and released afterwards. Row counts are read
-    from the written versions, so they describe exactly what was published.
+    Silver is persisted for the four writes and released afterwards. Row counts are counted
+    while each extract is written, so they describe exactly what was published.
     """
     m = m.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Reference lists hold one row per distinct name, so each is written as one sorted
+        # file; the main extract keeps the parallelism of silver.
         outputs = {
             MAIN_DATA: sync_export(m),
-            GENRE_REF: companies.sync_genre_list(m),
-            COUNTRY_REF: companies.sync_country_list(m),
-            COMPANY_REF: companies.sync_company_list(m, aliases),
+            GENRE_REF: _one_sorted_file(companies.sync_genre_names(m), companies.genre_order()),
+            COUNTRY_REF: _one_sorted_file(companies.sync_country_names(m),
+                                          companies.country_order()),
+            COMPANY_REF: _one_sorted_file(companies.sync_company_counts(m, aliases),
+                                          companies.company_order()),
         }
         counts = []
         for name, df in outputs.items():
-            store = extract_store(spark, root, name)
-            version = store.replace(df)
-            counts.append(store.read(version).select(
-                F.lit(name).alias("File"), F.count(F.lit(1)).alias("Rows")))
+            _, rows = extract_store(spark, root, name).replace_counted(df)
+            counts.append((name, rows))
     finally:
         m.unpersist()
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+    return spark.createDataFrame(counts, "File string, Rows bigint")
 
 
 def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:

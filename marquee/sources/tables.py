@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
@@ -117,10 +118,17 @@ class TableStore:
 
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the next snapshot; it becomes current only once complete."""
+        return self.replace_counted(df)[0]
+
+    def replace_counted(self, df: DataFrame) -> tuple[int, int]:
+        """Like :meth:`replace`, also returning the number of rows written (counted while
+        writing, without a second pass)."""
         number = (self.current_version() or 0) + 1
-        self._writer(df.select(self.schema.fieldNames())).mode("errorifexists").save(
-            self._version_path(number))
-        return number
+        written = Observation(f"replace-{id(self)}-{number}")
+        counted = df.select(self.schema.fieldNames()).observe(
+            written, F.count(F.lit(1)).alias("rows"))
+        self._writer(counted).mode("errorifexists").save(self._version_path(number))
+        return number, int(written.get["rows"])
 
     def _batch_path(self, number: int, batch_key: str) -> str:
         safe_key = re.sub(r"[^0-9A-Za-z_.-]", "_", batch_key)
@@ -137,9 +145,14 @@ class TableStore:
         if number is None:
             number = self.replace(self.spark.createDataFrame([], self.schema))
         target = self._batch_path(number, batch_key)
-        if skip_empty and df.isEmpty():
+        written = Observation(f"append-{id(self)}-{batch_key}")
+        counted = df.select(self.schema.fieldNames()).observe(
+            written, F.count(F.lit(1)).alias("rows"))
+        self._writer(counted).mode("overwrite").save(target)
+        if skip_empty and int(written.get["rows"]) == 0:
+            # The batch folder was made by this call and holds no rows.
+            _delete(self.spark, target)
             return self.spark.createDataFrame([], self.schema)
-        self._writer(df.select(self.schema.fieldNames())).mode("overwrite").save(target)
         return self._reader().load(target)
 
     def _reader(self):
@@ -149,6 +162,11 @@ class TableStore:
         return reader
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, jvm = _hadoop_fs(spark, path)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jvm = _hadoop_fs(spark, path)
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
