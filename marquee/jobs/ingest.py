@@ -1,8 +1,9 @@
 """Jobs over the landed responses and the raw table: flattening, discovery, enrichment,
 refresh candidates, backfill selection, id export backlog and landing validation.
 
-Jobs that change the raw table work on a copy of the landed ``movies_raw`` in a fresh
-folder under the shared checkpoint folder, so the landed data is never modified.
+Jobs that change the raw table keep it in a fresh folder under the shared checkpoint
+folder, starting from the landed ``movies_raw`` read in place: the landed data is never
+modified.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from marquee.plans import bronze as bronze_plans
 from marquee.plans import daily, publish
 from marquee.session import new_work_dir, use_utc
 from marquee.sources import landed
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, table_path
 
 AS_OF = ingest.DEFAULT_AS_OF
 REPLAY_FIRST = dt.date(2026, 6, 24)
@@ -28,10 +29,10 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _seeded_bronze(spark: SparkSession, data_dir: str, purpose: str):
+def _raw_store(spark: SparkSession, data_dir: str, purpose: str):
     work = new_work_dir(spark, purpose)
-    store = bronze_plans.seed_bronze(spark, f"{work}/movies_raw",
-                                     _read(spark, data_dir, "movies_raw"))
+    store = bronze_plans.bronze_store(spark, f"{work}/movies_raw",
+                                      base=table_path(data_dir, "movies_raw"))
     return work, store
 
 
@@ -80,24 +81,24 @@ def fetch_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, store = _seeded_bronze(spark, data_dir, "compact")
+    _, store = _raw_store(spark, data_dir, "compact")
     return bronze_plans.compact(store)
 
 
 def merge_batch_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, store = _seeded_bronze(spark, data_dir, "merge")
+    _, store = _raw_store(spark, data_dir, "merge")
     batch = bronze_plans.day_batch(_read(spark, data_dir, "detail_payloads"),
                                    ingest.run_day(AS_OF))
     return bronze_plans.merge_batch(store, batch)
 
 
 def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, store = _seeded_bronze(spark, data_dir, "backfill")
+    _, store = _raw_store(spark, data_dir, "backfill")
     return bronze_plans.backfill_load(store, _read(spark, data_dir, "discovery_pages"), AS_OF)
 
 
 def refresh_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, store = _seeded_bronze(spark, data_dir, "refresh")
+    _, store = _raw_store(spark, data_dir, "refresh")
     return bronze_plans.refresh_recent(store, _read(spark, data_dir, "detail_payloads"), AS_OF)
 
 
@@ -125,14 +126,14 @@ def _daily_inputs(spark: SparkSession, data_dir: str):
 
 
 def daily_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    work, store = _seeded_bronze(spark, data_dir, "daily")
+    work, store = _raw_store(spark, data_dir, "daily")
     pages, payloads, aliases = _daily_inputs(spark, data_dir)
     return daily.daily_ingest_run(spark, store, pages, payloads, aliases, f"{work}/extracts",
                                   AS_OF)
 
 
 def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    work, store = _seeded_bronze(spark, data_dir, "replay")
+    work, store = _raw_store(spark, data_dir, "replay")
     pages, payloads, aliases = _daily_inputs(spark, data_dir)
     return daily.replay_daily_runs(spark, store, pages, payloads, aliases, f"{work}/extracts",
                                    REPLAY_FIRST, REPLAY_LAST)

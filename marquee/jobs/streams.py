@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import bronze as bronze_plans
 from marquee.session import new_work_dir, use_utc
-from marquee.sources.tables import landed_pattern, read_table
+from marquee.sources.tables import landed_pattern, table_path
 from marquee.streaming import ingest as streams
 
 
@@ -24,8 +24,8 @@ def _run(query) -> None:
 def stream_flatten_details(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "stream-flatten")
-    raw = bronze_plans.seed_bronze(spark, f"{work}/movies_raw",
-                                   read_table(spark, data_dir, "movies_raw"))
+    raw = bronze_plans.bronze_store(spark, f"{work}/movies_raw",
+                                    base=table_path(data_dir, "movies_raw"))
     _run(streams.flatten_details_stream(
         spark, landed_pattern(data_dir, "detail_payloads"), f"{work}/fetch_log", raw,
         f"{work}/checkpoint"))

@@ -18,12 +18,14 @@ from marquee.sources import landed
 from marquee.sources.tables import TableStore
 
 
-def bronze_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root, schemas.MOVIES_RAW)
+def bronze_store(spark: SparkSession, root: str, base: str | None = None) -> TableStore:
+    """The raw table kept at ``root``; ``base`` is an existing raw dataset it starts from,
+    read in place."""
+    return TableStore(spark, root, schemas.MOVIES_RAW, base=base)
 
 
 def seed_bronze(spark: SparkSession, root: str, raw: DataFrame) -> TableStore:
-    """A raw table at ``root`` whose first snapshot holds ``raw``."""
+    """A raw table at ``root`` whose first snapshot is a copy of ``raw``."""
     store = bronze_store(spark, root)
     store.replace(raw)
     return store

@@ -9,6 +9,9 @@ the current one; readers pick the newest snapshot whose write finished (Spark's
 writes ``_SUCCESS`` last), so the old table stays readable until the new one is complete.
 Appends go into a sub-folder of the current snapshot named by a batch key and overwrite
 that sub-folder, so re-running an append with the same key does not add rows twice.
+
+A store may start from an existing dataset (``base``): that dataset is snapshot 0, read in
+place and never written; appends to it go under ``v=000000``.
 """
 
 from __future__ import annotations
@@ -56,8 +59,9 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  fmt: str = "parquet", options: dict | None = None,
-                 read_options: dict | None = None):
+                 read_options: dict | None = None, base: str | None = None):
         self.spark = spark
+        self.base = base
         self.root = root.rstrip("/")
         self.schema = schema
         self.fmt = fmt
@@ -74,7 +78,9 @@ class TableStore:
             match = _VERSION.search(status.getPath().getParent().getName())
             if match:
                 numbers.append(int(match.group(1)))
-        return sorted(numbers)
+        if self.base is not None:
+            numbers.append(0)
+        return sorted(set(numbers))
 
     def current_version(self) -> int | None:
         numbers = self.versions()
@@ -98,7 +104,7 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema)
         path = self._version_path(number)
         fs, jvm = _hadoop_fs(self.spark, path)
-        globs = [f"{path}/part-*"]
+        globs = [self.base] if number == 0 and self.base is not None else [f"{path}/part-*"]
         if batches:
             skipped = {self._batch_path(number, key) for key in exclude}
             for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")) or []:
