@@ -2,36 +2,44 @@
 reach, ratios, heatmap, trend line, leaderboards, scatter data and cohort filters.
 
 All are aggregates with map-side partial aggregation or top-k selections that Spark runs as
-a per-partition top-k plus a final merge. Shares of a total divide by an uncorrelated scalar
-subquery over the same input, which Spark evaluates once.
+a per-partition top-k plus a final merge. Shares of a total divide by the sum over the
+already aggregated groups (one row per language or genre), so the input is read once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
 from marquee.operators.clean import over_silver
 
 
+def share_of_total(count_col: str) -> "F.Column":
+    """A group's share of the sum of ``count_col`` over all groups of an aggregated result."""
+    return F.col(count_col) / F.sum(count_col).over(Window.partitionBy())
+
+
 def market_kpis(m: DataFrame) -> DataFrame:
-    """Movies tracked (distinct ids), mean popularity and mean rating."""
-    return m.agg(F.count_distinct("id").alias("movie_count"),
+    """Movies tracked (distinct non-NULL ids), mean popularity and mean rating.
+
+    Silver holds one row per id, so counting non-NULL ids counts distinct movies without a
+    distinct aggregation.
+    """
+    return m.agg(F.count("id").alias("movie_count"),
                  F.avg("popularity").alias("avg_popularity"),
                  F.avg("vote_average").alias("avg_rating"))
 
 
 def language_market(m: DataFrame) -> DataFrame:
     """Per original language as stored: means, movie count and share of the catalog."""
-    total = m.select(F.count(F.lit(1))).scalar()
     return (m.groupBy("original_language")
             .agg(F.avg("popularity").alias("avg_popularity"),
                  F.avg("vote_average").alias("avg_rating"),
                  F.count(F.lit(1)).alias("movie_count"))
-            .withColumn("catalog_share", F.col("movie_count") / total)
+            .withColumn("catalog_share", share_of_total("movie_count"))
             .orderBy(F.col("movie_count").desc(), F.col("original_language").asc_nulls_first()))
 
 
@@ -42,11 +50,10 @@ def genre_bridge(m: DataFrame) -> DataFrame:
 
 def genre_saturation(bridge: DataFrame) -> DataFrame:
     """Movie-genre pairs per single genre, share of all pairs and mean ROI."""
-    total = bridge.select(F.count(F.lit(1))).scalar()
     return (bridge.groupBy("individual_genre")
             .agg(F.count(F.lit(1)).alias("pair_count"), F.avg("roi").alias("avg_roi"))
             .select("individual_genre", "pair_count",
-                    (F.col("pair_count") / total).alias("pair_share"), "avg_roi")
+                    share_of_total("pair_count").alias("pair_share"), "avg_roi")
             .orderBy(F.col("pair_count").desc(), "individual_genre"))
 
 

@@ -140,11 +140,17 @@ def export_ids(exports: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
 
 def untracked_export_ids(exports: DataFrame, raw: DataFrame,
                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Distinct ids of the previous day's whole export that the raw table never observed."""
+    """Distinct ids of the previous day's whole export that the raw table never observed.
+
+    The raw table is only probed for the export's ids (a semi-join, with the one-day export
+    as the build side when the planner finds it small), so its id column is not shuffled
+    whole; the anti-join then runs on the small matched set.
+    """
     day = run_day(as_of) - dt.timedelta(days=1)
-    listed = landed.read_id_export(exports, day).select("id").filter(F.col("id").isNotNull())
-    known = raw.select("id").filter(F.col("id").isNotNull())
-    return listed.distinct().join(known.distinct(), "id", "left_anti")
+    listed = (landed.read_id_export(exports, day).select("id")
+              .filter(F.col("id").isNotNull()).distinct())
+    seen = raw.select("id").join(listed, "id", "left_semi").distinct()
+    return listed.join(seen, "id", "left_anti")
 
 
 def backfill_rows(pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

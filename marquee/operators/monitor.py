@@ -49,16 +49,23 @@ def local_day(text: Column, tz: str = OPERATIONS_TZ) -> Column:
 def ingest_scorecard(spark: SparkSession, raw: DataFrame, m: DataFrame,
                      as_of: dt.datetime = DEFAULT_AS_OF, tz: str = OPERATIONS_TZ) -> DataFrame:
     """One row: movies tracked, raw rows loaded on the local day, and the language of that
-    day's single best-ROI silver movie (ties by smaller id), or a placeholder."""
+    day's single best-ROI silver movie (ties by smaller id), or a placeholder.
+
+    Silver is read once: one global aggregate counts its ids (unique in silver, so no
+    distinct aggregation is needed) and picks the day's best movie; the raw table is read
+    once for the day's rows, with the day's text range pushed to the scan.
+    """
     start, end = local_day_bounds(as_of, tz)
-    tracked = m.select(F.count_distinct("id"))
+    today = loaded_between(F.col("ingested_at"), start, end) & F.col("roi").isNotNull()
+    silver_figures = m.agg(
+        F.count("id").alias("total_movies_tracked"),
+        F.min_by(F.col("language_name"),
+                 F.when(today, F.struct(-F.col("roi"), F.col("id")))).alias("_best"))
     added = raw.filter(loaded_between(F.col("ingested_at"), start, end)).select(F.count(F.lit(1)))
-    best = (m.filter(loaded_between(F.col("ingested_at"), start, end) & F.col("roi").isNotNull())
-            .select(F.min_by("language_name", F.struct(-F.col("roi"), F.col("id")))))
-    return spark.range(1).select(
-        tracked.scalar().alias("total_movies_tracked"),
+    return silver_figures.select(
+        "total_movies_tracked",
         added.scalar().alias("added_today"),
-        F.coalesce(best.scalar(), F.lit(NO_INGEST)).alias("top_roi_language_today"),
+        F.coalesce("_best", F.lit(NO_INGEST)).alias("top_roi_language_today"),
     )
 
 
@@ -97,9 +104,11 @@ def top_companies(m: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     credits = m.select(F.explode(C.split_trimmed(F.col("production_companies")))
                        .alias("company_name"))
-    total = credits.select(F.count(F.lit(1))).scalar()
-    return (credits.groupBy("company_name").agg(F.count(F.lit(1)).alias("approx_credits"))
-            .filter(F.col("approx_credits") >= total * min_share)
+    counts = credits.groupBy("company_name").agg(F.count(F.lit(1)).alias("approx_credits"))
+    # The total is summed from the per-name counts (a scalar subquery whose shuffle Spark
+    # reuses), not from another pass over the credits.
+    total = counts.select(F.sum("approx_credits")).scalar()
+    return (counts.filter(F.col("approx_credits") >= total * min_share)
             .orderBy(F.col("approx_credits").desc(), "company_name"))
 
 
