@@ -237,3 +237,11 @@ def approx_roi_quantiles_by_language(spark: SparkSession, data_dir: str) -> Data
 
 def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.top_companies(silver(spark, data_dir))
+
+
+def downward_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.downward_revisions(raw_movies(spark, data_dir))
+
+
+def language_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.language_year_trend(silver(spark, data_dir))

@@ -258,3 +258,49 @@ WHERE s.id IS NULL
    OR s.budget IS DISTINCT FROM c.budget
    OR s.revenue IS DISTINCT FROM c.revenue
 """
+
+
+def downward_revisions(raw: DataFrame) -> DataFrame:
+    """Movies whose latest valid observation reports less money than the one silver keeps.
+
+    Silver keeps the largest total, so a later downward correction never reaches it; this
+    audit lists where that happened. Totals count unknown money as 0, as silver does. Both
+    picks are ``max_by`` aggregates per id, combined map-side before the one shuffle.
+    """
+    valid = valid_rows(raw).filter(F.col("id").isNotNull())
+    ties = [F.col(c) for c in SILVER_TIE_BREAK]
+    observed = F.struct(F.col("ingested_at"), silver_total().alias("total"))
+    picks = valid.groupBy("id").agg(
+        F.max_by(observed, F.struct(*silver_rank_key())).alias("kept"),
+        F.max_by(observed, F.struct(F.col("ingested_at"), *ties)).alias("latest"),
+    )
+    return (picks.filter(F.col("latest.total") < F.col("kept.total"))
+            .select("id",
+                    F.col("kept.ingested_at").alias("kept_ingested_at"),
+                    F.col("kept.total").alias("kept_total"),
+                    F.col("latest.ingested_at").alias("latest_ingested_at"),
+                    F.col("latest.total").alias("latest_total"),
+                    (F.col("kept.total") - F.col("latest.total")).alias("shortfall")))
+
+
+DOWNWARD_REVISIONS_SQL = f"""
+WITH v AS (
+    SELECT *, coalesce(budget, 0) + coalesce(revenue, 0) AS total FROM movies_raw
+    WHERE id IS NOT NULL AND title IS NOT NULL AND release_date IS NOT NULL
+      AND release_date <> ''
+), kept AS (
+    SELECT id, ingested_at, total FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+            {_order_sql("total", SILVER_TIE_BREAK)}) AS rn FROM v) WHERE rn = 1
+), latest AS (
+    SELECT id, ingested_at, total FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+            {", ".join(f"{c} DESC NULLS LAST" for c in ["ingested_at"] + SILVER_TIE_BREAK)}
+        ) AS rn FROM v) WHERE rn = 1
+)
+SELECT k.id, k.ingested_at AS kept_ingested_at, k.total AS kept_total,
+       l.ingested_at AS latest_ingested_at, l.total AS latest_total,
+       k.total - l.total AS shortfall
+FROM kept k JOIN latest l ON k.id = l.id
+WHERE l.total < k.total
+"""

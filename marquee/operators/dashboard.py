@@ -332,3 +332,22 @@ SELECT individual_genre, language_name, count(*) AS movie_count, avg(roi) AS avg
        median(roi) AS median_roi
 FROM bridge GROUP BY individual_genre, language_name
 """)
+
+
+def language_year_trend(m: DataFrame) -> DataFrame:
+    """Per release year and market language: movies, total revenue and mean ROI, for the
+    dashboard's trend lines."""
+    return (m.filter(F.col("release_date").isNotNull())
+            .groupBy(F.year("release_date").alias("release_year"), "language_name")
+            .agg(F.count(F.lit(1)).alias("movie_count"),
+                 F.sum("revenue").alias("total_revenue"),
+                 F.avg("roi").alias("avg_roi"))
+            .orderBy("release_year", "language_name"))
+
+
+LANGUAGE_YEAR_TREND_SQL = over_silver("""
+SELECT CAST(year(release_date) AS INTEGER) AS release_year, language_name,
+       count(*) AS movie_count, CAST(sum(revenue) AS BIGINT) AS total_revenue,
+       avg(roi) AS avg_roi
+FROM silver WHERE release_date IS NOT NULL GROUP BY 1, 2
+""")

@@ -73,6 +73,8 @@ MORE_CASES = [
      companies.PARENT_STUDIO_EFFICIENCY_SQL),
     ("score_scenarios", jobs.score_scenarios, scenarios.SCORE_SCENARIOS_SQL),
     ("ingest_scorecard", jobs.ingest_scorecard, monitor.INGEST_SCORECARD_SQL),
+    ("downward_revisions", jobs.downward_revisions, clean.DOWNWARD_REVISIONS_SQL),
+    ("language_year_trend", jobs.language_year_trend, dashboard.LANGUAGE_YEAR_TREND_SQL),
 ]
 
 
