@@ -48,9 +48,9 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
         )
     folder = tempfile.mkdtemp(prefix="marquee-")
+    # Recorded as the context's checkpoint folder, so later calls find and reuse it.
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -62,17 +62,25 @@ def _start(df: DataFrame, handler, checkpoint: str, mode: str, trigger: dict | N
 
 def flatten_details_stream(spark: SparkSession, payloads_path: str, log_root: str,
                            raw: TableStore, checkpoint: str, trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None,
+                           redelivery_window: str | None = None) -> StreamingQuery:
     """Flatten usable detail responses as they land and append them to the raw table.
 
     A fetch id delivered again, in the same or a later micro-batch, adds nothing: usable
-    fetch ids are deduplicated with streaming state. Each micro-batch is written to a
-    fetch log (with ``fetch_id``) and appended to ``raw``, both keyed by micro-batch id.
+    fetch ids are deduplicated with streaming state. By default that state keeps every
+    fetch id; ``redelivery_window`` (e.g. ``"2 days"``) bounds it to copies whose fetch
+    time is within that delay of the newest fetch seen, for feeds where redeliveries are
+    known to arrive promptly. Each micro-batch is written to a fetch log (with
+    ``fetch_id``) and appended to ``raw``, both keyed by micro-batch id.
     """
     payloads = read_landed(spark, payloads_path, schemas.DETAIL_PAYLOADS, max_files_per_trigger)
-    usable = (payloads.filter((F.col("http_status") == 200)
-                              & landed.is_complete_object(F.col("body")))
-              .dropDuplicates(["fetch_id"]))
+    usable = payloads.filter((F.col("http_status") == 200)
+                             & landed.is_complete_object(F.col("body")))
+    if redelivery_window:
+        usable = (usable.withWatermark("fetched_at", redelivery_window)
+                  .dropDuplicatesWithinWatermark(["fetch_id"]))
+    else:
+        usable = usable.dropDuplicates(["fetch_id"])
     rows = landed.flatten_fetches(usable).select(*FLATTENED.fieldNames())
     log = ChangeLog(spark, log_root, FLATTENED, ["fetch_id"])
 
@@ -101,14 +109,14 @@ def _best_row_stream(raw: DataFrame, rank_key) -> DataFrame:
             .agg(F.max_by(row, F.struct(*rank_key)).alias(ROW)))
 
 
-_BEST = T.StructType([
+BEST_ROW = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField(ROW, T.StructType([f for f in schemas.MOVIES_RAW.fields if f.name != "id"])),
 ])
 
 
 def _best_log(spark: SparkSession, root: str) -> ChangeLog:
-    return ChangeLog(spark, root, _BEST, ["id"])
+    return ChangeLog(spark, root, BEST_ROW, ["id"])
 
 
 def _unpack(best: DataFrame) -> DataFrame:

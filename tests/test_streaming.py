@@ -14,6 +14,7 @@ from marquee.plans import bronze as bronze_plans
 from marquee.sources import landed
 from marquee.sources.tables import read_table
 from marquee.streaming import ingest as streams
+from marquee.streaming.changelog import ChangeLog
 
 from oracle import assert_same_rows, normalise
 
@@ -44,7 +45,7 @@ def _land(df, folder: str, name: str, parts: int, start: int) -> None:
                   os.path.join(folder, f"{name}-{start + offset:04d}.parquet"))
 
 
-def _two_waves(spark, data_dir, name, run):
+def _two_waves(spark, data_dir, name, run, between=None):
     """Land half the rows, run to completion, land the rest (with repeats of the first
     half), then restart from the same checkpoint. Returns the work folder."""
     landing = tempfile.mkdtemp(prefix="landing-")
@@ -56,6 +57,8 @@ def _two_waves(spark, data_dir, name, run):
     for query in run(pattern, work):
         query.awaitTermination()
         assert query.exception() is None
+    if between is not None:
+        between(work)
     _land(second.unionByName(first.limit(50)), landing, name, 3, 10)
     for query in run(pattern, work):
         query.awaitTermination()
@@ -70,7 +73,10 @@ def test_compaction_stream_survives_restart(spark, data_root):
         yield streams.compact_bronze_stream(spark, pattern, f"{work}/state",
                                             f"{work}/checkpoint", max_files_per_trigger=1)
 
-    work = _two_waves(spark, data_dir, "movies_raw", run)
+    def fold(work):
+        assert ChangeLog(spark, f"{work}/state", streams.BEST_ROW, ["id"]).fold() is not None
+
+    work = _two_waves(spark, data_dir, "movies_raw", run, between=fold)
     got = streams.compacted_table(spark, f"{work}/state")
     want = clean.compact_bronze(read_table(spark, data_dir, "movies_raw"))
     assert normalise(got.collect()) == normalise(want.collect())
