@@ -8,6 +8,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.matching import match_values
@@ -270,3 +271,42 @@ def test_backfill_keeps_first_arrival(spark):
     rows = {r.id: r for r in ingest.backfill_rows(pages).collect()}
     assert rows[7].title == "first" and rows[7].budget is None
     assert rows[7].ingested_at == "2026-06-30 03:00:00"
+
+
+def test_malformed_export_line_fails(spark):
+    # Made-up export lines for the test; the second is not valid JSON.
+    exports = spark.createDataFrame([
+        ("movie_ids_06_29_2026.json.gz", 1, '{"id": 5, "adult": false}'),
+        ("movie_ids_06_29_2026.json.gz", 2, '{"id": 6, "adult": '),
+    ], schemas.ID_EXPORTS)
+    with pytest.raises(Exception):
+        ingest.export_ids(exports).collect()
+    assert ingest.export_ids(exports.filter("line_no = 1")).collect()[0].id == 5
+    missing = ingest.export_ids(exports, dt.datetime(2020, 1, 2, tzinfo=dt.timezone.utc))
+    assert missing.collect() == []
+
+
+def test_main_extract_round_trip_keeps_text(spark, tmp_path):
+    from marquee.plans import publish
+
+    titles = ["a,b", 'say "hi"', "line1\nline2", "  pad  ", "", None, "ünïcødé 漢字",
+              "cr\r\nlf", "back\\slash", "null", '"', "\t tab"]
+    rows = [dict(id=i, title=t, release_date="2020-01-01", budget=3, revenue=7,
+                 popularity=0.1 + i / 3, ingested_at=at("01:00:00"))
+            for i, t in enumerate(titles)]
+    m = _silver_like(spark, rows)
+    publish.write_main_extract(spark, m, str(tmp_path))
+    back = publish.read_extract(spark, str(tmp_path), publish.MAIN_DATA)
+    assert back.dtypes == publish.sync_export(m).dtypes
+    assert sorted(back.collect()) == sorted(publish.sync_export(m).collect())
+
+
+def test_failed_replace_keeps_previous_version(spark, tmp_path):
+    from marquee.plans import bronze
+
+    store = bronze.bronze_store(spark, str(tmp_path / "raw"))
+    store.replace(raw_rows(spark, EDGE))
+    bad = raw_rows(spark, EDGE).withColumn("budget", F.expr("1 div 0"))
+    with pytest.raises(Exception):
+        store.replace(bad)
+    assert store.read().count() == len(EDGE)
