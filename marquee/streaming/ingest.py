@@ -26,6 +26,10 @@ from marquee.sources.tables import TableStore
 from marquee.streaming.changelog import ChangeLog
 
 AVAILABLE_NOW = {"availableNow": True}
+# Per-key state (one entry per movie) is kept in RocksDB on the executors' local disks and
+# checkpointed to the shared folder, rather than in executor memory.
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 FLATTENED = T.StructType([T.StructField("fetch_id", T.LongType())] + schemas.MOVIES_RAW.fields)
 ROW = "_row"
@@ -51,11 +55,22 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType,
 
 def _start(df: DataFrame, handler, checkpoint: str, mode: str, trigger: dict | None,
            name: str) -> StreamingQuery:
-    return (df.writeStream.queryName(name).outputMode(mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(handler)
-            .trigger(**(trigger or AVAILABLE_NOW))
-            .start())
+    """Start a query with RocksDB state. The provider is read when the query starts (and
+    then kept in its checkpoint), so the session's own setting is restored right after."""
+    spark = df.sparkSession
+    previous = spark.conf.get(STATE_PROVIDER_KEY, None)
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        return (df.writeStream.queryName(name).outputMode(mode)
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(handler)
+                .trigger(**(trigger or AVAILABLE_NOW))
+                .start())
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_PROVIDER_KEY)
+        else:
+            spark.conf.set(STATE_PROVIDER_KEY, previous)
 
 
 # -- flatten detail responses as they land ------------------------------------------------
