@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.functions.quantiles import grouped_with_median
 from marquee.operators.clean import over_silver
 
 
@@ -187,10 +188,10 @@ def cohort_filter(m: DataFrame, start: dt.date | None = None, end: dt.date | Non
 
 def genre_language_roi(bridge: DataFrame) -> DataFrame:
     """Per single genre and market language: bridge rows, mean and exact median ROI."""
-    return (bridge.groupBy("individual_genre", "language_name")
-            .agg(F.count(F.lit(1)).alias("movie_count"),
-                 F.avg("roi").alias("avg_roi"),
-                 F.median("roi").alias("median_roi"))
+    return (grouped_with_median(bridge, ["individual_genre", "language_name"], "roi",
+                                "median_roi",
+                                [F.count(F.lit(1)).alias("movie_count"),
+                                 F.avg("roi").alias("avg_roi")])
             .orderBy("individual_genre", "language_name"))
 
 

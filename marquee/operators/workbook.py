@@ -6,9 +6,9 @@ contains, ignoring case (so 'Music' also matches 'Musical'). The matching runs o
 distinct list string (see :mod:`marquee.functions.matching`) and is joined back to the
 movies by the whole string.
 
-Exact medians hold one group's values in one task; groups here are names, languages or
-tiers of the movie catalog (one row per movie, not per observation). ``approx=True`` swaps
-in ``percentile_approx`` for catalogs where a single group outgrows a task.
+Medians are exact and computed without holding a group in one task (see
+:mod:`marquee.functions.quantiles`); ``approx=True`` swaps in one ``percentile_approx``
+pass where an estimate is enough.
 """
 
 from __future__ import annotations
@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
 from marquee.functions.matching import match_values
+from marquee.functions.quantiles import grouped_with_median
 from marquee.operators.reports import over_dashboard_export
 
 FILTER_DIMENSIONS = ["genres", "production_countries", "production_companies",
                      "language_name", "budget_tier", "release_year"]
 
 
-def _median(col: str, approx: bool) -> Column:
+def summarize(df: DataFrame, keys: list[str], value: str, median_col: str,
+              aggregates: list[Column], approx: bool = False) -> DataFrame:
+    """Per group of ``keys``: ``aggregates`` and the median of ``value``."""
     if approx:
-        return F.percentile_approx(col, 0.5, 10000).cast("double")
-    return F.median(col)
+        median = F.percentile_approx(value, 0.5, 10000).cast("double").alias(median_col)
+        return df.groupBy(*keys).agg(*aggregates, median)
+    return grouped_with_median(df, keys, value, median_col, aggregates)
 
 
 def filter_domains(x: DataFrame) -> DataFrame:
@@ -43,7 +47,8 @@ def filter_domains(x: DataFrame) -> DataFrame:
 
 
 def summary_by_match(x: DataFrame, values: DataFrame, list_col: str, value_col: str,
-                     aggregates: list[Column]) -> DataFrame:
+                     measure: str, median_col: str, aggregates: list[Column],
+                     approx: bool = False) -> DataFrame:
     """Aggregate the export rows matched by each value (substring, ignoring case).
 
     Every value appears once; values without a match get count 0 and NULL measures.
@@ -51,7 +56,7 @@ def summary_by_match(x: DataFrame, values: DataFrame, list_col: str, value_col:
     names = values.select(F.col(value_col)).filter(F.col(value_col).isNotNull()).distinct()
     pairs = match_values(x.select(list_col), list_col, names, value_col)
     matched = x.join(pairs, list_col)
-    summary = matched.groupBy(value_col).agg(*aggregates)
+    summary = summarize(matched, [value_col], measure, median_col, aggregates, approx)
     return (names.join(summary, value_col, "left")
             .fillna(0, subset=["movie_count"])
             .orderBy(value_col))
@@ -60,37 +65,35 @@ def summary_by_match(x: DataFrame, values: DataFrame, list_col: str, value_col:
 def genre_summary(x: DataFrame, genre_names: DataFrame, approx: bool = False) -> DataFrame:
     """Per genre name: exact median ROI, mean profit and matched movie count."""
     return summary_by_match(
-        x, genre_names, "genres", "genre_name",
-        [_median("roi", approx).alias("median_roi"),
-         F.avg("net_profit").alias("avg_profit"),
-         F.count(F.lit(1)).alias("movie_count")],
+        x, genre_names, "genres", "genre_name", "roi", "median_roi",
+        [F.avg("net_profit").alias("avg_profit"), F.count(F.lit(1)).alias("movie_count")],
+        approx,
     ).select("genre_name", "median_roi", "avg_profit", "movie_count")
 
 
 def country_summary(x: DataFrame, country_names: DataFrame, approx: bool = False) -> DataFrame:
     """Per country name: exact median revenue (zeros included) and matched movie count."""
     return summary_by_match(
-        x, country_names, "production_countries", "country_name",
-        [_median("revenue", approx).alias("median_revenue"),
-         F.count(F.lit(1)).alias("movie_count")],
+        x, country_names, "production_countries", "country_name", "revenue", "median_revenue",
+        [F.count(F.lit(1)).alias("movie_count")], approx,
     ).select("country_name", "median_revenue", "movie_count")
 
 
 def language_summary(x: DataFrame, approx: bool = False) -> DataFrame:
     """Per market language: exact median ROI, mean profit and movie count."""
-    return (x.groupBy("language_name")
-            .agg(_median("roi", approx).alias("median_roi"),
-                 F.avg("net_profit").alias("avg_profit"),
-                 F.count(F.lit(1)).alias("movie_count"))
+    return (summarize(x, ["language_name"], "roi", "median_roi",
+                      [F.avg("net_profit").alias("avg_profit"),
+                       F.count(F.lit(1)).alias("movie_count")], approx)
+            .select("language_name", "median_roi", "avg_profit", "movie_count")
             .orderBy("language_name"))
 
 
 def budget_tier_summary(x: DataFrame, approx: bool = False) -> DataFrame:
     """Per short budget tier: exact median ROI, mean revenue and movie count."""
-    return (x.groupBy("budget_tier")
-            .agg(_median("roi", approx).alias("median_roi"),
-                 F.avg("revenue").alias("avg_revenue"),
-                 F.count(F.lit(1)).alias("movie_count"))
+    return (summarize(x, ["budget_tier"], "roi", "median_roi",
+                      [F.avg("revenue").alias("avg_revenue"),
+                       F.count(F.lit(1)).alias("movie_count")], approx)
+            .select("budget_tier", "median_roi", "avg_revenue", "movie_count")
             .orderBy("budget_tier"))
 
 

@@ -310,3 +310,31 @@ def test_failed_replace_keeps_previous_version(spark, tmp_path):
     with pytest.raises(Exception):
         store.replace(bad)
     assert store.read().count() == len(EDGE)
+
+
+@pytest.mark.parametrize("accuracy", [5, 100, 10_000])
+def test_exact_median_matches_brute_force(spark, accuracy):
+    from statistics import median
+
+    from marquee.functions.quantiles import grouped_with_median
+
+    rng = random.Random(5)
+    rows = []
+    for group, size in (("big", 3001), ("even", 400), ("dups", 999), ("one", 1), ("none", 3)):
+        for _ in range(size):
+            if group == "dups":
+                value = rng.choice([-1.0, -1.0, -1.0, 0.5, 2.0])
+            elif group == "none":
+                value = None
+            else:
+                value = rng.uniform(-5, 5)
+            rows.append((group, value))
+    rows.append((None, 1.5))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.m, r.n) for r in grouped_with_median(
+        df, ["g"], "v", "m", [F.count(F.lit(1)).alias("n")], accuracy).collect()}
+    for group in ("big", "even", "dups", "one", None):
+        values = [v for g, v in rows if g == group]
+        assert got[group][0] == pytest.approx(median(values), abs=1e-12)
+        assert got[group][1] == len(values)
+    assert got["none"] == (None, 3)
