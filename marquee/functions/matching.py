@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions import columns as C
+
 KEY_LENGTH = 3
 
 
@@ -31,12 +33,19 @@ def _string_keys(strings: DataFrame, col: str) -> DataFrame:
 
 
 def match_values(strings: DataFrame, string_col: str, values: DataFrame,
-                 value_col: str) -> DataFrame:
+                 value_col: str, mode: str = "substring") -> DataFrame:
     """Pairs ``(string_col, value_col)`` where the string contains the value, ignoring case.
 
-    Both inputs may hold repeats; each matching pair is returned once. NULL strings and
-    NULL values match nothing.
+    ``mode="substring"`` matches anywhere in the string (so 'Niger' matches 'Nigeria');
+    ``mode="token"`` matches only a whole part of the list string (split on ',' and
+    trimmed), which an equi-join on the parts answers directly. Both inputs may hold
+    repeats; each matching pair is returned once. NULL strings and NULL values match
+    nothing.
     """
+    if mode == "token":
+        return _match_tokens(strings, string_col, values, value_col)
+    if mode != "substring":
+        raise ValueError(f"unknown match mode {mode!r}")
     keyed_values = (values.select(F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
                     .distinct()
                     .select("_v", F.lower("_v").alias("_lv"))
@@ -46,3 +55,16 @@ def match_values(strings: DataFrame, string_col: str, values: DataFrame,
             .filter(F.col("_ls").contains(F.col("_lv")))
             .select(F.col("_s").alias(string_col), F.col("_v").alias(value_col))
             .distinct())
+
+
+def _match_tokens(strings: DataFrame, string_col: str, values: DataFrame,
+                  value_col: str) -> DataFrame:
+    parts = (strings.select(F.col(string_col).alias("_s")).filter(F.col("_s").isNotNull())
+             .distinct()
+             .select("_s", F.explode(C.split_trimmed(F.col("_s"))).alias("_part"))
+             .select("_s", F.lower("_part").alias("_key")))
+    keyed_values = (values.select(F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+                    .distinct().select("_v", F.lower("_v").alias("_key")))
+    return (keyed_values.join(parts, "_key")
+            .select(F.col("_s").alias(string_col), F.col("_v").alias(value_col))
+            .distinct())

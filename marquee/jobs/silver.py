@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import clean, companies, dashboard, monitor, reports, scenarios, workbook
+from marquee.plans.views import BRIDGE_VIEW, SCORECARD_VIEW, SILVER_VIEW
 from marquee.session import use_utc
 from marquee.sources.tables import read_table
 
-SILVER_VIEW = "dim_movies_cleaned"
-BRIDGE_VIEW = "lk_genre_analysis"
-SCORECARD_VIEW = "v_automation_scorecard"
-
 
 def raw_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)

@@ -107,6 +107,18 @@ def export_file_name(day: dt.date) -> str:
     return f"movie_ids_{day:%m_%d_%Y}.json.gz"
 
 
+def read_id_export_files(spark, folder: str, day: dt.date) -> DataFrame:
+    """Ids of ``day``'s export as landed files (gzip NDJSON named by :func:`export_file_name`)
+    in ``folder``, read with a declared schema. A line that is not valid JSON fails the
+    job; a missing file gives no rows."""
+    path = f"{folder.rstrip('/')}/{export_file_name(day)}"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+        return spark.createDataFrame([], schemas.ID_EXPORT_LINE)
+    return spark.read.schema(schemas.ID_EXPORT_LINE).option("mode", "FAILFAST").json(path)
+
+
 def read_id_export(exports: DataFrame, day: dt.date) -> DataFrame:
     """Ids on every line of ``day``'s export file (repeats kept, in line order columns).
 

@@ -338,3 +338,37 @@ def test_exact_median_matches_brute_force(spark, accuracy):
         assert got[group][0] == pytest.approx(median(values), abs=1e-12)
         assert got[group][1] == len(values)
     assert got["none"] == (None, 3)
+
+
+def test_token_matching_is_whole_parts(spark):
+    s_df = spark.createDataFrame([("Niger, France",), ("Nigeria",), (" niger ",)], "s string")
+    v_df = spark.createDataFrame([("Niger",), ("france",)], "v string")
+    got = {(r.s, r.v) for r in match_values(s_df, "s", v_df, "v", mode="token").collect()}
+    assert got == {("Niger, France", "Niger"), ("Niger, France", "france"), (" niger ", "Niger")}
+
+
+def test_views_answer_sql(spark, edge_raw):
+    from marquee.plans.views import register_views
+
+    register_views(spark, edge_raw, dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc))
+    assert spark.sql("SELECT count(*) AS n FROM dim_movies_cleaned").first().n == 7
+    assert spark.sql("SELECT added_today FROM v_automation_scorecard").first().added_today == 10
+    assert spark.sql("SELECT count(*) AS n FROM lk_genre_analysis").first().n == 7
+
+
+def test_export_files_read_and_fail_on_bad_lines(spark, tmp_path):
+    import gzip
+
+    from marquee.sources.landed import export_file_name, read_id_export_files
+
+    day = dt.date(2026, 6, 29)
+    # Made-up export lines for the test.
+    with gzip.open(tmp_path / export_file_name(day), "wt") as handle:
+        handle.write('{"id": 3, "adult": false}\n{"id": 4, "video": false}\n')
+    assert sorted(r.id for r in read_id_export_files(spark, str(tmp_path), day).collect()) == [3, 4]
+    assert read_id_export_files(spark, str(tmp_path), dt.date(2026, 6, 1)).count() == 0
+    bad = dt.date(2026, 6, 28)
+    with gzip.open(tmp_path / export_file_name(bad), "wt") as handle:
+        handle.write('{"id": 3}\n{"id": \n')
+    with pytest.raises(Exception):
+        read_id_export_files(spark, str(tmp_path), bad).collect()
