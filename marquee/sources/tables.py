@@ -82,6 +82,14 @@ class TableStore:
             numbers.append(0)
         return sorted(set(numbers))
 
+    def _numbers_in_use(self) -> list[int]:
+        """Numbers of every snapshot folder, complete or not (a failed write leaves one)."""
+        fs, jvm = _hadoop_fs(self.spark, self.root)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*")) or []
+        numbers = [int(m.group(1)) for m in
+                   (_VERSION.search(status.getPath().getName()) for status in found) if m]
+        return numbers + self.versions()
+
     def current_version(self) -> int | None:
         numbers = self.versions()
         return numbers[-1] if numbers else None
@@ -129,7 +137,7 @@ class TableStore:
     def replace_counted(self, df: DataFrame) -> tuple[int, int]:
         """Like :meth:`replace`, also returning the number of rows written (counted while
         writing, without a second pass)."""
-        number = (self.current_version() or 0) + 1
+        number = max(self._numbers_in_use(), default=0) + 1
         written = Observation(f"replace-{id(self)}-{number}")
         counted = df.select(self.schema.fieldNames()).observe(
             written, F.count(F.lit(1)).alias("rows"))

@@ -310,6 +310,8 @@ def test_failed_replace_keeps_previous_version(spark, tmp_path):
     with pytest.raises(Exception):
         store.replace(bad)
     assert store.read().count() == len(EDGE)
+    store.replace(raw_rows(spark, EDGE[:3]))
+    assert store.read().count() == 3
 
 
 @pytest.mark.parametrize("accuracy", [5, 100, 10_000])

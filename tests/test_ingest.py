@@ -10,7 +10,7 @@ from marquee.jobs import ingest as jobs
 from marquee.operators import clean, ingest
 from marquee.sources import landed
 
-from oracle import assert_same_rows
+from oracle import assert_same_rows, normalise
 
 CASES = [
     ("flatten_details", jobs.flatten_details, landed.FLATTEN_DETAILS_SQL),
@@ -68,3 +68,28 @@ RUN_CASES = [
 def test_daily_runs_match_reference_sql(spark, data_root, scale, name, job, sql):
     data_dir = os.path.join(data_root, scale)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_failed_publish_skips_refresh_and_resume_finishes(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marquee.sources.tables import read_table, table_path
+
+    data_dir = os.path.join(data_root, "odd")
+    pages = read_table(spark, data_dir, "discovery_pages")
+    payloads = read_table(spark, data_dir, "detail_payloads")
+    aliases = read_table(spark, data_dir, "company_aliases")
+    broken = aliases.withColumn("canonical", F.expr("CAST(1 DIV 0 AS STRING)"))
+    store = bronze.bronze_store(spark, str(tmp_path / "raw"),
+                                base=table_path(data_dir, "movies_raw"))
+    with pytest.raises(Exception):
+        daily.daily_ingest_run(spark, store, pages, payloads, broken, str(tmp_path / "x"))
+    # Compaction finished before publishing failed; the refresh did not run.
+    compacted = store.read()
+    assert compacted.count() == compacted.select("id").distinct().count()
+    final = daily.daily_ingest_run(spark, store, pages, payloads, aliases, str(tmp_path / "x"))
+    expected = daily.daily_ingest_run(
+        spark, bronze.bronze_store(spark, str(tmp_path / "raw2"),
+                                   base=table_path(data_dir, "movies_raw")),
+        pages, payloads, aliases, str(tmp_path / "y"))
+    assert normalise(final.collect()) == normalise(expected.collect())
