@@ -111,3 +111,18 @@ def parse_utc(text: Column) -> Column:
         text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"),
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]")),
     )
+
+
+# The same rules as SQL text, for reference statements run outside Spark.
+
+def language_name_sql(code: str) -> str:
+    whens = " ".join(f"WHEN '{key}' THEN '{name}'" for key, name in LANGUAGE_NAMES)
+    return f"CASE {code} {whens} ELSE '{OTHER_LANGUAGE}' END"
+
+
+def budget_band_sql(budget: str, labels=LONG_TIER_LABELS) -> str:
+    low, mid, high, top = (f"'{label}'" if isinstance(label, str) else str(label)
+                           for label in labels)
+    return (f"CASE WHEN {budget} < {LOW_BUDGET_BELOW} THEN {low} "
+            f"WHEN {budget} <= {MID_BUDGET_UP_TO} THEN {mid} "
+            f"WHEN {budget} <= {HIGH_BUDGET_UP_TO} THEN {high} ELSE {top} END")

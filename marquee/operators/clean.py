@@ -186,9 +186,7 @@ SELECT id, title,
        coalesce(production_countries, 'Unknown') AS production_countries,
        CASE WHEN adult THEN 'true' ELSE 'false' END AS is_adult_content,
        vote_average, vote_count,
-       CASE original_language WHEN 'hi' THEN 'Hindi' WHEN 'ml' THEN 'Malayalam'
-            WHEN 'ta' THEN 'Tamil' WHEN 'te' THEN 'Telugu' WHEN 'kn' THEN 'Kannada'
-            WHEN 'en' THEN 'English' ELSE 'Other International' END AS language_name
+       {C.language_name_sql("original_language")} AS language_name
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY id

@@ -174,10 +174,7 @@ ORDER BY avg_profit DESC NULLS LAST, genres
 """)
 
 BUDGET_TIER_EFFICIENCY_SQL = over_silver(f"""
-SELECT CASE WHEN budget < 10000000 THEN 'Low Budget (<$10M)'
-            WHEN budget <= 50000000 THEN 'Mid Budget ($10M-$50M)'
-            WHEN budget <= 150000000 THEN 'High Budget ($50M-$150M)'
-            ELSE 'Mega Blockbuster (>$150M)' END AS budget_tier,
+SELECT {C.budget_band_sql("budget")} AS budget_tier,
        count(*) AS movie_count,
        {_r2("avg(roi)")} AS avg_roi, {_r2("avg(popularity)")} AS avg_popularity_score
 FROM silver GROUP BY 1 ORDER BY avg_roi DESC NULLS LAST, budget_tier
@@ -221,17 +218,14 @@ GROUP BY language_name HAVING count(*) > 10
 ORDER BY avg_profit DESC NULLS LAST, language_name
 """)
 
-DASHBOARD_EXPORT_SELECT = """
+DASHBOARD_EXPORT_SELECT = f"""
 SELECT id, title, release_date,
        CAST(year(release_date) AS INTEGER) AS release_year,
        CAST(month(release_date) AS INTEGER) AS release_month,
        budget, revenue, net_profit, roi, popularity, original_language, language_name,
        genres, production_companies, production_countries, is_adult_content,
        vote_average, vote_count,
-       CASE WHEN budget < 10000000 THEN 'Low (<$10M)'
-            WHEN budget <= 50000000 THEN 'Mid ($10M-$50M)'
-            WHEN budget <= 150000000 THEN 'High ($50M-$150M)'
-            ELSE 'Blockbuster (>$150M)' END AS budget_tier
+       {C.budget_band_sql("budget", C.SHORT_TIER_LABELS)} AS budget_tier
 FROM silver
 """
 

@@ -89,15 +89,13 @@ def score_scenarios(m: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect): each proposal checked against each movie directly.
-SCORE_SCENARIOS_SQL = over_silver("""
+SCORE_SCENARIOS_SQL = over_silver(f"""
 , band AS (
-    SELECT *, CASE WHEN budget < 10000000 THEN 0 WHEN budget <= 50000000 THEN 1
-                   WHEN budget <= 150000000 THEN 2 ELSE 3 END AS b
+    SELECT *, {C.budget_band_sql("budget", (0, 1, 2, 3))} AS b
     FROM silver WHERE budget > 0 AND revenue > 0
 ), props AS (
-    SELECT *, CASE WHEN budget IS NULL THEN NULL WHEN budget < 10000000 THEN 0
-                   WHEN budget <= 50000000 THEN 1 WHEN budget <= 150000000 THEN 2
-                   ELSE 3 END AS b
+    SELECT *, CASE WHEN budget IS NOT NULL THEN {C.budget_band_sql("budget", (0, 1, 2, 3))}
+              END AS b
     FROM scenarios
 )
 SELECT p.scenario_id, count(m.b) AS comparable_count, avg(m.roi) AS avg_roi,
