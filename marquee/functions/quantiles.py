@@ -7,10 +7,10 @@ scale, so the ranks are found in two passes:
 1. One grouped aggregate computes the requested per-group measures together with the count
    and a narrow bracket ``[lo, hi]`` around the middle from ``percentile_approx`` (rank
    error at most ``n / accuracy``, so the bracket is widened by a few such errors).
-2. A second grouped aggregate counts the values below ``lo`` and the occurrences of each
-   distinct value inside the bracket. Only the bracket's distinct values (about
-   ``n / accuracy`` of them) are ranked per group with a window, and the two middle ranks
-   are read off the running counts.
+2. A second grouped aggregate counts, in one pass, the values below ``lo`` and the
+   occurrences of each distinct value inside the bracket. Only the bracket's distinct
+   values (about ``n / accuracy`` of them) are ranked per group with a window, and the two
+   middle ranks are read off the running counts.
 
 Every step is a partial-then-final aggregate or a join on the group keys, so a hot group
 is combined map-side like any other.
@@ -49,17 +49,21 @@ def grouped_with_median(df: DataFrame, keys: list[str], value: str, median_col:
     values = df.filter(v.isNotNull()).select(*keys, v.alias("_v"))
     tagged = values.join(bounds, _on(values, bounds, keys)).select(
         *[values[k] for k in keys], "_v", "_lo", "_hi", "_n")
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-                                      F.first("_n").alias("_n"))
-    inside = (tagged.filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-
-    ranked = inside.join(below, _on(inside, below, keys)).select(
-        *[inside[k] for k in keys], "_v", "_c", "_below", "_n")
-    running = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_v")
-                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (ranked.withColumn("_last", F.col("_below") + running)
-              .withColumn("_first", F.col("_last") - F.col("_c") + 1))
+    # One aggregate: values below the bracket collapse into one NULL-valued row per group,
+    # values inside it into one row per distinct value; values above it are not needed.
+    counted = (tagged.filter(F.col("_v") <= F.col("_hi"))
+               .withColumn("_in", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")))
+               .groupBy(*keys, "_in")
+               .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n")))
+    group = Window.partitionBy(*keys)
+    running = F.sum(F.when(F.col("_in").isNotNull(), F.col("_c")).otherwise(0)).over(
+        group.orderBy(F.col("_in").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    below = F.sum(F.when(F.col("_in").isNull(), F.col("_c")).otherwise(0)).over(group)
+    ranked = (counted.withColumn("_last", below + running)
+              .withColumn("_first", F.col("_last") - F.col("_c") + 1)
+              .filter(F.col("_in").isNotNull())
+              .withColumnRenamed("_in", "_v"))
     low_rank = F.floor((F.col("_n") + 1) / 2)
     high_rank = F.ceil((F.col("_n") + 1) / 2)
 
