@@ -1,8 +1,9 @@
 """The scheduled daily job, its restart and its replay over a range of days.
 
 In order: discover the day's recent releases and append their enriched observations to the
-raw table; replace the raw table with its compaction; publish the four extracts from the
-silver view of the compacted table; then append fresh observations of recent releases.
+raw table; replace the raw table with its compaction; write the silver table of the
+compacted table and publish the four extracts from it; then append fresh observations of
+recent releases.
 
 Every step records that it finished with a marker under the raw table's ``_runs`` folder.
 Running the job again for the same day skips finished steps, so a run that stopped
@@ -57,8 +58,10 @@ def daily_ingest_run(spark: SparkSession, store: TableStore, pages: DataFrame,
         bronze_plans.compact(store)
 
     def publish_all():
-        silver = clean.clean_movies(store.read())
-        publish.publish_extracts(spark, silver, aliases, extracts_root).collect()
+        # Silver is written once per run; the extracts are derived from the written table.
+        silver = publish.materialize_silver(spark, clean.clean_movies(store.read()),
+                                            f"{store.root}/_silver")
+        publish.publish_extracts(spark, silver, aliases, extracts_root, persist=False).collect()
 
     def refresh():
         bronze_plans.refresh_recent(store, payloads, as_of, candidates_from_batches=False)

@@ -78,14 +78,28 @@ def extract_store(spark: SparkSession, root: str, name: str) -> TableStore:
                       options=CSV_OPTIONS, read_options=CSV_READ_OPTIONS)
 
 
+def silver_store(spark: SparkSession, root: str) -> TableStore:
+    """The written silver table kept at ``root``."""
+    return TableStore(spark, root, schemas.MOVIES_SILVER)
+
+
+def materialize_silver(spark: SparkSession, m: DataFrame, root: str) -> DataFrame:
+    """Write silver ``m`` as a new snapshot at ``root`` and return it read back, so that
+    everything derived from it starts from written data rather than from the raw table."""
+    store = silver_store(spark, root)
+    return store.read(store.replace(m))
+
+
 def publish_extracts(spark: SparkSession, m: DataFrame, aliases: DataFrame,
-                     root: str) -> DataFrame:
+                     root: str, persist: bool = True) -> DataFrame:
     """Write the four extracts over silver ``m`` and return ``File, Rows`` per extract.
 
-    Silver is persisted for the four writes and released afterwards. Row counts are counted
-    while each extract is written, so they describe exactly what was published.
+    With ``persist`` silver is cached for the four writes and released afterwards; pass
+    ``persist=False`` when ``m`` is already a written table. Row counts are counted while
+    each extract is written, so they describe exactly what was published.
     """
-    m = m.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        m = m.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Reference lists hold one row per distinct name, so each is written as one sorted
         # file; the main extract keeps the parallelism of silver.
@@ -102,7 +116,8 @@ def publish_extracts(spark: SparkSession, m: DataFrame, aliases: DataFrame,
             _, rows = extract_store(spark, root, name).replace_counted(df)
             counts.append((name, rows))
     finally:
-        m.unpersist()
+        if persist:
+            m.unpersist()
     return spark.createDataFrame(counts, "File string, Rows bigint")
 
 
