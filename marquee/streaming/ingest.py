@@ -13,6 +13,8 @@ continuously.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,7 +63,7 @@ def _start(df: DataFrame, handler, checkpoint: str, mode: str, trigger: dict | N
     previous = spark.conf.get(STATE_PROVIDER_KEY, None)
     spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     try:
-        return (df.writeStream.queryName(name).outputMode(mode)
+        return (df.writeStream.queryName(f"{name}-{uuid.uuid4().hex[:8]}").outputMode(mode)
                 .option("checkpointLocation", checkpoint)
                 .foreachBatch(handler)
                 .trigger(**(trigger or AVAILABLE_NOW))
