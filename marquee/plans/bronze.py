@@ -31,11 +31,46 @@ def seed_bronze(spark: SparkSession, root: str, raw: DataFrame) -> TableStore:
     return store
 
 
+# Marks a snapshot whose replacement wrote one row per id (appended batches may add more).
+COMPACTED = "_COMPACTED"
+
+
+def compacted_rows(store: TableStore, extra: DataFrame | None = None) -> DataFrame:
+    """The compaction of the current snapshot (plus ``extra`` rows), as a plan.
+
+    When the snapshot was itself written by a compaction, only ids that have rows appended
+    since (or in ``extra``) can change: those ids are compacted again from their kept row
+    and their new rows, and every other kept row passes through a join with the changed
+    ids (broadcast when that set is small), so the bulk of the table is not shuffled.
+    Otherwise the whole snapshot is compacted. Both give the same table.
+    """
+    version = store.current_version()
+    if version is None or not store.has_mark(version, COMPACTED):
+        rows = store.read()
+        if extra is not None:
+            rows = rows.unionByName(extra.select(*schemas.RAW_COLUMNS))
+        return clean.compact_bronze(rows)
+    kept = store.read(version, batches=False)
+    new = store.read(version, replaced=False)
+    if extra is not None:
+        new = new.unionByName(extra.select(*schemas.RAW_COLUMNS))
+    changed = new.select("id").distinct()
+    same_id = kept["id"].eqNullSafe(changed["id"])
+    unchanged = kept.join(changed, same_id, "left_anti")
+    revisited = kept.join(changed, same_id, "left_semi").unionByName(new)
+    return unchanged.unionByName(clean.compact_bronze(revisited))
+
+
+def _replace_compacted(store: TableStore, rows: DataFrame) -> DataFrame:
+    number = store.replace(rows)
+    store.mark(number, COMPACTED)
+    return store.read(number)
+
+
 def compact(store: TableStore) -> DataFrame:
     """Replace the raw table with its compaction; the old snapshot stays readable until the
     new one is complete. Returns the new table."""
-    number = store.replace(clean.compact_bronze(store.read()))
-    return store.read(number)
+    return _replace_compacted(store, compacted_rows(store))
 
 
 def merge_batch(store: TableStore, batch: DataFrame) -> DataFrame:
@@ -44,9 +79,7 @@ def merge_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     Merging the same batch twice, or batches in another order, gives the same table (up to
     tied rows), because compaction is idempotent and order-free.
     """
-    merged = clean.compact_bronze(store.read().unionByName(batch.select(*schemas.RAW_COLUMNS)))
-    number = store.replace(merged)
-    return store.read(number)
+    return _replace_compacted(store, compacted_rows(store, batch))
 
 
 def day_batch(payloads: DataFrame, day: dt.date) -> DataFrame:

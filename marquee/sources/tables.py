@@ -101,18 +101,22 @@ class TableStore:
         return self.current_version() is not None
 
     def read(self, version: int | None = None, batches: bool = True,
-             exclude: tuple[str, ...] = ()) -> DataFrame:
+             exclude: tuple[str, ...] = (), replaced: bool = True) -> DataFrame:
         """The rows of a snapshot (the newest complete one by default).
 
         With ``batches=False`` only the rows its replacement wrote are read, not the batches
-        appended since; ``exclude`` leaves out the named batches.
+        appended since; with ``replaced=False`` only the appended batches are read.
+        ``exclude`` leaves out the named batches.
         """
         number = self.current_version() if version is None else version
         if number is None:
             return self.spark.createDataFrame([], self.schema)
         path = self._version_path(number)
         fs, jvm = _hadoop_fs(self.spark, path)
-        globs = [self.base] if number == 0 and self.base is not None else [f"{path}/part-*"]
+        globs = []
+        if replaced:
+            globs.append(self.base if number == 0 and self.base is not None
+                         else f"{path}/part-*")
         if batches:
             skipped = {self._batch_path(number, key) for key in exclude}
             for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")) or []:
@@ -124,6 +128,13 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema)
         return self._reader().option("recursiveFileLookup", "true").load(found)
 
+    def mark(self, version: int, name: str) -> None:
+        """Record a fact about a complete snapshot (an empty file named ``name`` in it)."""
+        touch(self.spark, f"{self._version_path(version)}/{name}")
+
+    def has_mark(self, version: int, name: str) -> bool:
+        return version != 0 and path_exists(self.spark, f"{self._version_path(version)}/{name}")
+
     def _writer(self, df: DataFrame):
         writer = df.write.format(self.fmt)
         for key, value in self.options.items():

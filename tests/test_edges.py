@@ -374,3 +374,26 @@ def test_export_files_read_and_fail_on_bad_lines(spark, tmp_path):
         handle.write('{"id": 3}\n{"id": \n')
     with pytest.raises(Exception):
         read_id_export_files(spark, str(tmp_path), bad).collect()
+
+
+def test_incremental_compaction_equals_full(spark, data_root, tmp_path):
+    import os
+
+    from marquee.plans import bronze
+    from marquee.sources.tables import read_table, table_path
+
+    data_dir = os.path.join(data_root, "odd")
+    raw = read_table(spark, data_dir, "movies_raw")
+    first, second, third = raw.randomSplit([0.6, 0.2, 0.2], seed=9)
+    store = bronze.bronze_store(spark, str(tmp_path / "raw"))
+    store.replace(first)
+    bronze.compact(store)                      # whole-table compaction, marked
+    store.append(second, "later")
+    incremental = bronze.merge_batch(store, third)   # only changed ids recompacted
+    assert store.has_mark(store.current_version(), bronze.COMPACTED)
+    full = clean.compact_bronze(raw)
+    assert sorted(map(tuple, incremental.collect()), key=str) == \
+        sorted(map(tuple, full.collect()), key=str)
+    again = bronze.compact(store)
+    assert sorted(map(tuple, again.collect()), key=str) == \
+        sorted(map(tuple, full.collect()), key=str)
