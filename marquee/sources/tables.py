@@ -17,6 +17,7 @@ place and never written; appends to it go under ``v=000000``.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -149,7 +150,7 @@ class TableStore:
         """Like :meth:`replace`, also returning the number of rows written (counted while
         writing, without a second pass)."""
         number = max(self._numbers_in_use(), default=0) + 1
-        written = Observation(f"replace-{id(self)}-{number}")
+        written = Observation(f"rows_written_{uuid.uuid4().hex}")
         counted = df.select(self.schema.fieldNames()).observe(
             written, F.count(F.lit(1)).alias("rows"))
         self._writer(counted).mode("errorifexists").save(self._version_path(number))
@@ -170,7 +171,7 @@ class TableStore:
         if number is None:
             number = self.replace(self.spark.createDataFrame([], self.schema))
         target = self._batch_path(number, batch_key)
-        written = Observation(f"append-{id(self)}-{batch_key}")
+        written = Observation(f"rows_written_{uuid.uuid4().hex}")
         counted = df.select(self.schema.fieldNames()).observe(
             written, F.count(F.lit(1)).alias("rows"))
         self._writer(counted).mode("overwrite").save(target)
