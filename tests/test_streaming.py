@@ -110,3 +110,40 @@ def test_flatten_stream_adds_each_fetch_once(spark, data_root):
     want = landed.flatten_details(read_table(spark, data_dir, "detail_payloads"))
     assert normalise(got.collect()) == normalise(want.collect())
     assert raw.read().count() == before + want.count()
+
+
+def test_load_counts_stream_survives_restart(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from marquee.operators import monitor
+
+    data_dir = os.path.join(data_root, "odd")
+
+    def run(pattern, work):
+        yield streams.daily_ingest_counts_stream(spark, pattern, f"{work}/state",
+                                                 f"{work}/checkpoint", max_files_per_trigger=1)
+
+    work = _two_waves(spark, data_dir, "movies_raw", run)
+    got = streams.daily_ingest_counts(spark, f"{work}/state")
+    raw = read_table(spark, data_dir, "movies_raw")
+    # The second wave repeats 50 rows of the first, which count again as loaded rows.
+    repeated = raw.randomSplit([0.5, 0.5], seed=7)[0].limit(50)
+    both = raw.unionByName(repeated).withColumn("local_day",
+                                                monitor.local_day(F.col("ingested_at")))
+    want = (both.filter(F.col("local_day").isNotNull()).groupBy("local_day")
+            .agg(F.count(F.lit(1)).alias("loaded_rows"),
+                 F.count_distinct("id").alias("distinct_movies")))
+    assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_discovery_stream_survives_restart(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+
+    def run(pattern, work):
+        yield streams.daily_discovery_stream(spark, pattern, f"{work}/state",
+                                             f"{work}/checkpoint", max_files_per_trigger=1)
+
+    work = _two_waves(spark, data_dir, "discovery_pages", run)
+    got = streams.discovered_ids(spark, f"{work}/state")
+    want = jobs.stream_daily_discovery(spark, data_dir)
+    assert normalise(got.collect()) == normalise(want.collect())
