@@ -61,7 +61,7 @@ def daily_ingest_run(spark: SparkSession, store: TableStore, pages: DataFrame,
         # Silver is written once per run; the extracts are derived from the written table.
         silver = publish.materialize_silver(spark, clean.clean_movies(store.read()),
                                             f"{store.root}/_silver")
-        publish.publish_extracts(spark, silver, aliases, extracts_root, persist=False).collect()
+        publish.publish_extracts(spark, silver, aliases, extracts_root, persist=False)
 
     def refresh():
         bronze_plans.refresh_recent(store, payloads, as_of, candidates_from_batches=False)
