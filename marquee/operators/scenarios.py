@@ -62,12 +62,18 @@ def score_scenarios(m: DataFrame, scenarios: DataFrame) -> DataFrame:
     company_pairs = match_values(reduced.select("production_companies"), "production_companies",
                                  proposals.select("_company"), "_company")
 
+    wanted = proposals.select(*_KEY).distinct()
     by_lang = (reduced.withColumn("_lang", F.col("_movie_lang"))
                .unionByName(reduced.withColumn("_lang", F.lit(None).cast("string"))))
     by_genre = _with_any(by_lang, "genres", genre_pairs, "_genre", "_genre")
+    # Keep only (band, language, genre) combinations some proposal asks for before the
+    # company expansion multiplies the rows.
+    asked = wanted.select("_band", "_lang", "_genre").distinct()
+    by_genre = by_genre.join(
+        asked, [by_genre[k].eqNullSafe(asked[k]) for k in ("_band", "_lang", "_genre")],
+        "left_semi")
     by_company = _with_any(by_genre, "production_companies", company_pairs, "_company",
                            "_company")
-    wanted = proposals.select(*_KEY).distinct()
     totals = (by_company.join(wanted, [by_company[k].eqNullSafe(wanted[k]) for k in _KEY],
                               "left_semi")
               .groupBy(*_KEY)
