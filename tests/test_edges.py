@@ -397,3 +397,15 @@ def test_incremental_compaction_equals_full(spark, data_root, tmp_path):
     again = bronze.compact(store)
     assert sorted(map(tuple, again.collect()), key=str) == \
         sorted(map(tuple, full.collect()), key=str)
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
+    import os
+
+    from marquee.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"clean_movies", "daily_ingest_run", "stream_clean_movies"} <= set(jobs)
+    assert main(["run", "budget_tier_efficiency", os.path.join(data_root, "sf0.001"),
+                 "--show", "5"]) == 0
+    assert "budget_tier" in capsys.readouterr().out
