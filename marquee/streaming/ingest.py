@@ -13,6 +13,7 @@ continuously.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,13 +101,16 @@ def flatten_details_stream(spark: SparkSession, payloads_path: str, log_root: st
         usable = usable.dropDuplicates(["fetch_id"])
     rows = landed.flatten_fetches(usable).select(*FLATTENED.fieldNames())
     log = ChangeLog(spark, log_root, FLATTENED, ["fetch_id"])
+    # Batch keys name the query by its checkpoint, so they stay the same across restarts
+    # of this query and differ from any other stream appending to the same table.
+    source = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             log.write_batch(batch, batch_id)
-            raw.append(batch.select(*schemas.RAW_COLUMNS), f"stream-{batch_id:012d}",
-                       skip_empty=False)
+            raw.append(batch.select(*schemas.RAW_COLUMNS),
+                       f"stream-{source}-{batch_id:012d}", skip_empty=False)
         finally:
             batch.unpersist()
 
