@@ -409,3 +409,30 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
     assert main(["run", "budget_tier_efficiency", os.path.join(data_root, "sf0.001"),
                  "--show", "5"]) == 0
     assert "budget_tier" in capsys.readouterr().out
+
+
+def test_strict_date_equals_brute_force(spark):
+    import re
+
+    from marquee.functions import columns as C
+
+    rng = random.Random(21)
+    pieces = ["2020", "1999", "0999", "2021", "02", "2", "29", "30", "31", "13", "00", "1",
+              "-", "-", " ", "x", "", "2020-02-29", "2021-02-29", "TBA"]
+    samples = {"".join(rng.choice(pieces) for _ in range(rng.randint(1, 5)))
+               for _ in range(400)}
+    samples |= {"2020-5-7", "2019", "2019-07", "2021-02-30", "2024-08-21 ", "2020-02-29"}
+
+    def expected(text):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+            return None
+        year, month, day = (int(p) for p in text.split("-"))
+        try:
+            return dt.date(year, month, day)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = {r.s: r.d for r in df.select("s", C.strict_date(F.col("s")).alias("d")).collect()}
+    for text in samples:
+        assert got[text] == expected(text), text
