@@ -92,3 +92,19 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     assert "PushedFilters: [IsNotNull(title), IsNotNull(release_date)" in plan
     for dropped in ("runtime", "tagline", "overview", "status"):
         assert f"{dropped}:" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_incremental_compaction_does_not_shuffle_kept_rows(spark, data_root, tmp_path):
+    from marquee.plans import bronze
+
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "movies_raw")
+    first, second = raw.randomSplit([0.98, 0.02], seed=1)
+    store = bronze.bronze_store(spark, str(tmp_path / "raw"))
+    store.replace(first)
+    bronze.compact(store)
+    store.append(second, "later")
+    plan = bronze.compacted_rows(store)._jdf.queryExecution().executedPlan().toString()
+    # The kept rows meet the changed ids in a broadcast anti-join; only the changed ids'
+    # rows reach the exchange in front of the window.
+    assert "LeftAnti, BuildRight" in plan
+    assert plan.count("WindowGroupLimit") == 2
