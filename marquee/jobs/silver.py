@@ -296,3 +296,8 @@ def language_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release year and market language: movies, total revenue and mean ROI, for the
     dashboard's trend lines."""
     return dashboard.language_year_trend(silver(spark, data_dir))
+
+
+def release_heatmap_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release heatmap as a month-by-weekday grid of mean ROI."""
+    return dashboard.release_heatmap_grid(silver(spark, data_dir))

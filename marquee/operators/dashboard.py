@@ -352,3 +352,28 @@ SELECT CAST(year(release_date) AS INTEGER) AS release_year, language_name,
        avg(roi) AS avg_roi
 FROM silver WHERE release_date IS NOT NULL GROUP BY 1, 2
 """)
+
+
+# Weekday names in calendar order, Monday first: the columns of the heatmap grid.
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def release_heatmap_grid(m: DataFrame) -> DataFrame:
+    """The release heatmap as a grid: one row per release month, one mean-ROI column per
+    weekday (NULL where no movie of that month and weekday has an ROI).
+
+    The weekday names are given to the pivot, so Spark needs no extra pass to find them.
+    """
+    dated = (m.filter(F.col("release_date").isNotNull() & F.col("roi").isNotNull())
+             .select(F.month("release_date").alias("release_month"),
+                     F.date_format("release_date", "EEEE").alias("weekday"), "roi"))
+    return (dated.groupBy("release_month").pivot("weekday", WEEKDAYS)
+            .agg(F.avg("roi"))
+            .orderBy("release_month"))
+
+
+RELEASE_HEATMAP_GRID_SQL = over_silver(
+    "SELECT CAST(month(release_date) AS INTEGER) AS release_month, "
+    + ", ".join(f"avg(roi) FILTER (WHERE strftime(release_date, '%A') = '{day}') AS {day}"
+                for day in WEEKDAYS)
+    + " FROM silver WHERE release_date IS NOT NULL AND roi IS NOT NULL GROUP BY 1")

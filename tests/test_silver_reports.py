@@ -75,6 +75,7 @@ MORE_CASES = [
     ("ingest_scorecard", jobs.ingest_scorecard, monitor.INGEST_SCORECARD_SQL),
     ("downward_revisions", jobs.downward_revisions, clean.DOWNWARD_REVISIONS_SQL),
     ("language_year_trend", jobs.language_year_trend, dashboard.LANGUAGE_YEAR_TREND_SQL),
+    ("release_heatmap_grid", jobs.release_heatmap_grid, dashboard.RELEASE_HEATMAP_GRID_SQL),
 ]
 
 
