@@ -126,3 +126,22 @@ def windows(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     last_start = np.repeat(block.first[1:] - width, block.counts())[:n]
     at = np.flatnonzero(np.arange(n) <= last_start)
     return mix(rolled[at]), at
+
+
+class Lookup:
+    """Values by 64-bit key, as two sorted arrays."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float | int = 0):
+        order = np.argsort(keys)
+        self.keys, self.values, self.default = keys[order], values[order], default
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), self.default, self.values.dtype)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.values[place], self.values.dtype.type(self.default))
+
+
+def row_sums(block: Block, values: np.ndarray) -> np.ndarray:
+    """Sums, by text, of one value for each word."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[block.first])
