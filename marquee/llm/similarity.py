@@ -6,7 +6,7 @@ group:
 
 1. Documents with equal sets become one. To link, two sets must share one of the rarest quarter
    of their shingles; these shingles are the roots of the search.
-2. Each set is compared with the one that it shares most roots with. The links found this way
+2. Each set is compared with a few others that it shares most roots with. The links found this way
    already connect most groups.
 3. The groups become nodes of a signature tree: a bitmap of all their shingles, one of the
    shingles that all members have, and the range of their sizes. They bound the overlap of any
@@ -30,6 +30,9 @@ from marquee.llm.words import Block, mix, windows, word_blocks
 SHINGLE_WORDS = 5
 PERCENT = 75
 BIT_COLUMNS = 16            # of 64 bits each
+WIDE_BITS = 8192            # of a second bitmap, for sets that fill the first
+WIDE_FROM = 500             # shingles
+PIVOTS = 3
 COMMON_SHARE = 0.001        # of all documents, from which a shingle counts as common
 LOCAL_REPEATS = 3
 
@@ -63,18 +66,20 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     """For each document its id, set, size and bitmap; and for shingles that are frequent
     within a batch, rows with only token and count."""
     id_type = docs.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, set long, size long, {', '.join(f'{b} long' for b in BITS)}, token long, count long"
+    schema = f"id {id_type}, set long, size long, {', '.join(f'{b} long' for b in BITS)}, wide array<long>, token long, count long"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, bits, all_shingles = [], [], [], []
+            sizes, ids, bits, wide, all_shingles = [], [], [], [], []
             for block in word_blocks(batch.column(1), fold_case=True):
                 for s in shingle_sets(block):
-                    flags = np.zeros(64 * BIT_COLUMNS, bool)
-                    flags[s >> np.uint64(64 - 10)] = True
+                    flags = np.zeros(WIDE_BITS, bool)
+                    flags[s % np.uint64(WIDE_BITS)] = True
                     sizes.append(len(s))
                     ids.append(set_id(s))
-                    bits.append(np.packbits(flags).view(np.int64))
+                    # The narrow bitmap is the wide one folded.
+                    bits.append(np.packbits(flags.reshape(-1, 64 * BIT_COLUMNS).any(axis=0)).view(np.int64))
+                    wide.append(np.packbits(flags).view(np.int64) if len(s) > WIDE_FROM else None)
                     all_shingles.append(s)
             if not sizes:
                 continue
@@ -87,9 +92,10 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             yield pa.record_batch(
                 [pa.concat_arrays([batch.column(0), pa.nulls(m, batch.column(0).type)]),
                  *(pa.concat_arrays([pa.array(c), pa.nulls(m, pa.int64())]) for c in columns),
+                 pa.array([*wide, *[None] * m], pa.list_(pa.int64())),
                  *(pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(c)])
                    for c in (ordered[starts[often]].view(np.int64), counts[often].astype(np.int64)))],
-                names=["id", "set", "size", *BITS, "token", "count"])
+                names=["id", "set", "size", *BITS, "wide", "token", "count"])
 
     return docs.mapInArrow(describe, schema)
 
@@ -173,8 +179,29 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels.select("node", "component")
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough to link."""
+def _possible_wide(pairs: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose wide bitmaps, if both have one, allow a link."""
+    def side(name: str) -> DataFrame:
+        return leaves.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("wide").alias(f"{name}_wide"))
+
+    def lacking(x: str, y: str) -> Column:
+        differences = F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q))))
+        return F.coalesce(F.aggregate(differences, F.lit(0), lambda total, n: total + n), F.lit(0))
+
+    most = F.least(F.col("a_size") - lacking("a_wide", "b_wide"), F.col("b_size") - lacking("b_wide", "a_wide"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((100 + PERCENT) * most >= PERCENT * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
+
+
+def verified(pairs: DataFrame, docs: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough to link.
+
+    Their shingles are read again from one document each; leaves tells which.
+    """
+    pairs = written(_possible_wide(written(pairs, "pairs"), leaves), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    sets = written(_set_contents(docs, written(leaves.select("_id", "set").join(wanted, "set"), "wanted")), "contents")
+
     def side(name: str) -> DataFrame:
         return sets.select(F.col("set").alias(name), F.col("shingles").alias(f"{name}_shingles"))
 
@@ -237,7 +264,7 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = written(describe_sets(docs), "sets")
-    members = described.where("set is not null").select("id", "set", "size", *BITS)
+    members = described.where("set is not null").select("id", "set", "size", *BITS, "wide")
     least = COMMON_SHARE * members.count()
     # At most 1 / COMMON_SHARE times the mean number of shingles per document.
     common = (described.where("token is not null").groupBy("token").agg(F.sum("count").alias("count"))
@@ -247,18 +274,21 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     involved = roots.select("set").distinct()
     leaves = written(members.join(involved, "set").groupBy("set").agg(
-        F.min("id").alias("_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in BITS)), "leaves")
-    sets = written(_set_contents(docs, leaves.select("_id", "set")), "contents")
+        F.min("id").alias("_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in [*BITS, "wide"])), "leaves")
+    signatures = _nodes(leaves, "set")
 
-    pivots = roots.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high"))
+    scattered = F.struct(F.xxhash64("set"), "set")
+    pivots = roots.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.min(scattered)["set"].alias("other"))
     closest = (roots.join(pivots, "token")
-               .select(F.col("set").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-               .groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    links = written(verified(closest, sets), "links")
+               .select(F.col("set").alias("a"), F.explode(F.array_distinct(F.array("low", "high", "other"))).alias("b"))
+               .where("a != b").groupBy("a", "b").count()
+               .groupBy("a").agg(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False).alias("partners"))
+               .select("a", F.explode(F.slice("partners", 1, PIVOTS)["b"]).alias("b")))
+    links = written(verified(_possible(closest, signatures), docs, leaves), "links")
     groups = connected_components(links)
 
     grouped = written(leaves.join(groups, leaves.set == groups.node, "left")
-                      .withColumn("group", F.coalesce("component", "set")).drop("node", "component"), "groups")
+                      .withColumn("group", F.coalesce("component", "set")).drop("node", "component", "wide"), "groups")
     placed = written(roots.join(grouped.select("set", "group"), "set"), "placed")
     by_token = placed.select("token", "group").distinct()
     pairs = (by_token.withColumnRenamed("group", "a").join(by_token.withColumnRenamed("group", "b"), "token")
@@ -267,7 +297,7 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     leaf_pairs = (placed.select("token", F.col("group").alias("a"), F.col("set").alias("a_set")).join(open_pairs, "a")
                   .join(placed.select("token", F.col("group").alias("b"), F.col("set").alias("b_set")), ["token", "b"])
                   .select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct())
-    more = verified(_possible(leaf_pairs, _nodes(leaves, "set")), sets)
+    more = verified(_possible(leaf_pairs, signatures), docs, leaves)
     components = connected_components(links.unionAll(more))
 
     labelled = (members.select("id", "set", "size").join(components, members.set == components.node, "left")
