@@ -179,6 +179,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels.select("node", "component")
 
 
+def _possible_members(pairs: DataFrame, members: DataFrame, signatures: DataFrame, others: DataFrame) -> DataFrame:
+    """The pairs (b, member of a) that the bounds allow, for pairs (a, b) of nodes.
+
+    members: key and of, its node. signatures, others: the nodes of the members and of b.
+    """
+    member = members.join(signatures, "key").select(F.col("of").alias("a"), F.col("key").alias("member"), F.col("node").alias("a_node"))
+    other = others.select(F.col("key").alias("b"), F.col("node").alias("b_node"))
+    joined = pairs.join(other, "b").join(member, "a").where(_bound("a_node", "b_node"))
+    return joined.select(F.col("b").alias("a"), F.col("member").alias("b"))
+
+
 def _possible_wide(pairs: DataFrame, leaves: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets whose wide bitmaps, if both have one, allow a link."""
     def side(name: str) -> DataFrame:
@@ -289,15 +300,15 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     grouped = written(leaves.join(groups, leaves.set == groups.node, "left")
                       .withColumn("group", F.coalesce("component", "set")).drop("node", "component", "wide"), "groups")
-    placed = written(roots.join(grouped.select("set", "group"), "set"), "placed")
-    by_token = placed.select("token", "group").distinct()
+    by_token = roots.join(grouped.select("set", "group"), "set").select("token", "group").distinct()
     pairs = (by_token.withColumnRenamed("group", "a").join(by_token.withColumnRenamed("group", "b"), "token")
              .where("a < b").select("a", "b").distinct())
     open_pairs = written(_possible(pairs, _nodes(grouped, "group")), "open-pairs")
-    leaf_pairs = (placed.select("token", F.col("group").alias("a"), F.col("set").alias("a_set")).join(open_pairs, "a")
-                  .join(placed.select("token", F.col("group").alias("b"), F.col("set").alias("b_set")), ["token", "b"])
-                  .select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct())
-    more = verified(_possible(leaf_pairs, signatures), docs, leaves)
+
+    # One side is opened first: a member of a that can't link with anything in b goes no further.
+    member = grouped.select(F.col("set").alias("key"), F.col("group").alias("of"))
+    opened = _possible_members(open_pairs, member, signatures, _nodes(grouped, "group"))
+    more = verified(_possible_members(opened, member, signatures, signatures), docs, leaves)
     components = connected_components(links.unionAll(more))
 
     labelled = (members.select("id", "set", "size").join(components, members.set == components.node, "left")
