@@ -141,6 +141,8 @@ def grow_tree(texts: DataFrame, counts: DataFrame, total: int, scale: float, dep
         keys, branch_counts = _at_least(branches, max(2, BRANCH_SHARE * total))
         known = np.isin(keys // size, states)
         keys, branch_counts = keys[known], branch_counts[known]
+        if not len(keys):
+            break
         own = np.searchsorted(states, keys // size)
         share = branch_counts / state_counts[own]
 
