@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A release date is accepted only in this strict shape; anything else becomes NULL.
-STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Market language names by two-letter original language; anything else is the fallback.
 LANGUAGE_NAMES = [
@@ -96,19 +96,28 @@ def split_exact(text: Column) -> Column:
     return F.split(text, LIST_SEPARATOR, -1)
 
 
+def varies(column: str, other: str) -> Column:
+    """Whether a column has two different values over the pairs where both are non-NULL.
+
+    Merged partial sums of squares of a constant can differ from zero, so they can't tell.
+    """
+    paired = F.when(F.col(other).isNotNull(), F.col(column))
+    return F.min(paired) < F.max(paired)
+
+
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation over pairs where both are non-NULL; NULL for fewer than two
     pairs or zero variance on either side (never a division error)."""
-    return F.try_divide(
+    return F.when(varies(x, y) & varies(y, x), F.try_divide(
         F.expr(f"regr_sxy({y}, {x})"),
         F.sqrt(F.expr(f"regr_sxx({y}, {x})") * F.expr(f"regr_syy({y}, {x})")),
-    )
+    ))
 
 
 def parse_utc(text: Column) -> Column:
     """Read a zoneless ``yyyy-MM-dd HH:mm:ss[.f]`` string as a UTC timestamp, else NULL."""
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"),
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]")),
     )
 

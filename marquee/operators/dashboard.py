@@ -66,15 +66,16 @@ def financial_kpis(m: DataFrame) -> DataFrame:
 
 
 def portfolio_ratios(m: DataFrame, by: tuple[str, ...] = ("language_name",)) -> DataFrame:
-    """Ratios of sums at any grouping: ROI multiplier, profit margin, popularity index."""
-    return (m.groupBy(*by)
+    """Ratios of sums at any grouping, or of the whole portfolio without one: ROI multiplier,
+    profit margin, popularity index."""
+    ratios = (m.groupBy(*by)
             .agg(F.try_divide(F.sum("net_profit").cast("double"), F.sum("budget"))
                  .alias("roi_multiplier"),
                  F.try_divide(F.sum("net_profit").cast("double"), F.sum("revenue"))
                  .alias("profit_margin"),
                  F.avg("popularity").alias("popularity_index"),
-                 F.count(F.lit(1)).alias("movie_count"))
-            .orderBy(*by))
+                 F.count(F.lit(1)).alias("movie_count")))
+    return ratios.orderBy(*by) if by else ratios
 
 
 def release_heatmap(m: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def rating_roi_trend(m: DataFrame) -> DataFrame:
     NULL slope and intercept when there are fewer than two points or the rating is constant.
     """
     y, x = "roi", "vote_average"
-    slope = F.try_divide(F.expr(f"regr_sxy({y}, {x})"), F.expr(f"regr_sxx({y}, {x})"))
+    slope = F.when(C.varies(x, y), F.try_divide(F.expr(f"regr_sxy({y}, {x})"), F.expr(f"regr_sxx({y}, {x})")))
     intercept = F.expr(f"regr_avgy({y}, {x})") - slope * F.expr(f"regr_avgx({y}, {x})")
     return m.agg(slope.alias("slope"), intercept.alias("intercept"),
                  C.pearson(x, y).alias("correlation"),

@@ -68,10 +68,6 @@ def sync_export(m: DataFrame) -> DataFrame:
     )
 
 
-def _one_sorted_file(df: DataFrame, order) -> DataFrame:
-    return df.coalesce(1).sortWithinPartitions(*order)
-
-
 def extract_store(spark: SparkSession, root: str, name: str) -> TableStore:
     folder, schema = EXTRACTS[name]
     return TableStore(spark, f"{root.rstrip('/')}/{folder}", schema, fmt="csv",
@@ -105,11 +101,10 @@ def publish_extracts(spark: SparkSession, m: DataFrame, aliases: DataFrame,
         # file; the main extract keeps the parallelism of silver.
         outputs = {
             MAIN_DATA: sync_export(m),
-            GENRE_REF: _one_sorted_file(companies.sync_genre_names(m), companies.genre_order()),
-            COUNTRY_REF: _one_sorted_file(companies.sync_country_names(m),
-                                          companies.country_order()),
-            COMPANY_REF: _one_sorted_file(companies.sync_company_counts(m, aliases),
-                                          companies.company_order()),
+            # Sorted over all part files, read in order.
+            GENRE_REF: companies.sync_genre_names(m).orderBy(*companies.genre_order()),
+            COUNTRY_REF: companies.sync_country_names(m).orderBy(*companies.country_order()),
+            COMPANY_REF: companies.sync_company_counts(m, aliases).orderBy(*companies.company_order()),
         }
         counts = []
         for name, df in outputs.items():

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.functions import columns as C
@@ -38,8 +39,14 @@ NAME_LISTS = ("genres", "production_companies", "production_countries")
 
 
 def is_complete_object(body: Column) -> Column:
-    """True when the text parses as one JSON object (truncated or non-object text fails)."""
-    parsed = F.json_object_keys(body).isNotNull() & F.rtrim(body).endswith("}")
+    """True when the text is one whole JSON object with nothing but white space around it.
+
+    Spark's JSON functions stop reading after the first value, so the text is also read inside
+    an object and an array, where trailing text shows.
+    """
+    inside = F.json_object_keys(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    parsed = (F.json_object_keys(body).isNotNull() & (F.size(inside) == 1)
+              & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1))
     return F.coalesce(parsed, F.lit(False))
 
 
@@ -58,7 +65,10 @@ def usable_fetches(payloads: DataFrame) -> DataFrame:
 def flatten_fetches(fetches: DataFrame) -> DataFrame:
     """Raw-table columns for usable fetches, keeping fetch_id, movie_id and fetched_at."""
     keys = F.json_object_keys("body")
-    body = F.from_json("body", schemas.DETAIL_BODY)
+    # Whole numbers may be written as 1.0e6, which only decimals accept.
+    numbers = T.StructType([T.StructField(f.name, T.DecimalType(38, 6) if f.dataType == T.LongType() else f.dataType)
+                            for f in schemas.DETAIL_BODY])
+    body = F.from_json("body", numbers)
     parsed = fetches.select("fetch_id", "movie_id", "fetched_at",
                             keys.alias("_keys"), body.alias("_b"))
     cols = []
@@ -75,7 +85,7 @@ def flatten_fetches(fetches: DataFrame) -> DataFrame:
         if field in ABSENT_DEFAULTS:
             present = F.array_contains(F.col("_keys"), field)
             value = F.when(present, value).otherwise(F.lit(ABSENT_DEFAULTS[field]))
-        cols.append(value.cast(schemas.MOVIES_RAW[field].dataType).alias(field))
+        cols.append(value.try_cast(schemas.MOVIES_RAW[field].dataType).alias(field))
     return parsed.select("fetch_id", "movie_id", "fetched_at", *cols)
 
 
@@ -126,7 +136,8 @@ def read_id_export(exports: DataFrame, day: dt.date) -> DataFrame:
     """
     lines = exports.filter(F.col("file_name") == export_file_name(day))
     record = F.from_json("line", schemas.ID_EXPORT_LINE, {"mode": "FAILFAST"})
-    return lines.select("line_no", record["id"].alias("id"))
+    broken = F.raise_error(F.concat(F.lit("not one JSON object: "), F.coalesce("line", F.lit("NULL"))))
+    return lines.select("line_no", F.when(is_complete_object(F.col("line")), record["id"]).otherwise(broken).alias("id"))
 
 
 # Reference SQL (DuckDB dialect) over ``detail_payloads`` and ``discovery_pages``.
