@@ -33,8 +33,9 @@ BIT_COLUMNS = 16            # of 64 bits each
 WIDE_BITS = 8192            # of a second bitmap, for sets that fill the first
 WIDE_FROM = 500             # shingles
 PIVOTS = 3
-COMMON_SHARE = 0.001        # of all documents, from which a shingle counts as common
-LOCAL_REPEATS = 3
+COMMON_COUNT = 10           # documents, from which a shingle counts as common
+COMMON_SHINGLES = 1_000_000
+LOCAL_REPEATS = 2
 
 BITS = [f"b{k}" for k in range(BIT_COLUMNS)]
 
@@ -276,11 +277,11 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = written(describe_sets(docs), "sets")
     members = described.where("set is not null").select("id", "set", "size", *BITS, "wide")
-    least = COMMON_SHARE * members.count()
-    # At most 1 / COMMON_SHARE times the mean number of shingles per document.
+    # This order only saves work: any order of shingles gives the same links. So the list may
+    # end at a fixed length, which bounds what is broadcast.
     common = (described.where("token is not null").groupBy("token").agg(F.sum("count").alias("count"))
-              .where(F.col("count") >= least).orderBy("count", "token").select("token").toPandas()["token"]
-              .to_numpy(np.int64).view(np.uint64))
+              .where(F.col("count") >= COMMON_COUNT).orderBy(F.desc("count"), "token").limit(COMMON_SHINGLES)
+              .select("token").toPandas()["token"].to_numpy(np.int64).view(np.uint64)[::-1])
     roots = written(shared_only(rare_shingles(docs, common)), "roots")
 
     involved = roots.select("set").distinct()
