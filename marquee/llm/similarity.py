@@ -102,7 +102,10 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 
 def rare_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """token and set: the rarest shingles of each set, one of which any two linked sets share.
+    """token, set and early: the rarest shingles of each set, one of which any two linked sets share.
+
+    In the common order of shingles, what precedes the first one that two sets share is missing
+    from the other set. So that shingle is early in at least one of two linked sets.
 
     common: shingles that come last in the order, the most frequent ones at its end.
     """
@@ -115,7 +118,7 @@ def rare_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
         for batch in batches:
             seen = set()
             for block in word_blocks(batch.column(1), fold_case=True):
-                tokens, sets = [], []
+                tokens, sets, early = [], [], []
                 for s in shingle_sets(block):
                     own = set_id(s)
                     if not len(s) or own in seen:
@@ -129,38 +132,42 @@ def rare_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
                         s = np.concatenate([s[~is_common], rest])
                     tokens.append(s[:needed])
                     sets.append(np.full(needed, own, np.uint64))
+                    early.append(np.arange(needed) * (100 + PERCENT) <= len(s) * (100 - PERCENT))
                 if tokens:
-                    yield pa.record_batch([np.concatenate(tokens).view(np.int64), np.concatenate(sets).view(np.int64)],
-                                          names=["token", "set"])
+                    yield pa.record_batch([np.concatenate(tokens).view(np.int64), np.concatenate(sets).view(np.int64),
+                                           pa.array(np.concatenate(early))], names=["token", "set", "early"])
 
-    return docs.mapInArrow(pick, "token long, set long")
+    return docs.mapInArrow(pick, "token long, set long, early boolean")
 
 
 def shared_only(tokens: DataFrame) -> DataFrame:
-    """The distinct (token, set) rows of tokens that at least two sets have."""
+    """The distinct rows of tokens that at least two sets have, one of them early."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+        columns = [[c.to_numpy(zero_copy_only=False) for c in b.columns] for b in batches]
         if not columns:
             return
-        token, own = (np.concatenate(c) for c in zip(*columns))
+        token, own, early = (np.concatenate(c) for c in zip(*columns))
         columns.clear()
         order = np.argsort(token, kind="stable")
-        token, own = token[order], own[order]
+        token, own, early = token[order], own[order], early[order]
         repeated = np.append(token[1:] == token[:-1], False)
         repeated |= np.insert(repeated[:-1], 0, False)
-        token, own = token[repeated], own[repeated]
+        token, own, early = token[repeated], own[repeated], early[repeated]
+        if not len(token):
+            return
         order = np.lexsort((own, token))
-        token, own = token[order], own[order]
-        new_token = np.insert(token[1:] != token[:-1], 0, True)[:len(token)]
-        fresh = new_token | np.insert(own[1:] != own[:-1], 0, True)[:len(token)]
-        token, own = token[fresh], own[fresh]
-        same = np.append(token[1:] == token[:-1], False)[:len(token)]
-        same |= np.insert(same[:-1], 0, False)[:len(token)]
-        token, own = token[same], own[same]
+        token, own, early = token[order], own[order], early[order]
+        fresh = np.insert((token[1:] != token[:-1]) | (own[1:] != own[:-1]), 0, True)
+        token, own, early = token[fresh], own[fresh], early[fresh]
+        starts = np.flatnonzero(np.insert(token[1:] != token[:-1], 0, True))
+        sets = np.diff(np.append(starts, len(token)))
+        useful = np.repeat((sets > 1) & np.logical_or.reduceat(early, starts), sets)
+        token, own, early = token[useful], own[useful], early[useful]
         for k in range(0, len(token), 100_000):
-            yield pa.record_batch([token[k:k + 100_000], own[k:k + 100_000]], names=["token", "set"])
+            yield pa.record_batch([token[k:k + 100_000], own[k:k + 100_000], pa.array(early[k:k + 100_000])],
+                                  names=["token", "set", "early"])
 
-    return tokens.repartition("token").mapInArrow(select, "token long, set long")
+    return tokens.repartition("token").mapInArrow(select, "token long, set long, early boolean")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -289,10 +296,14 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         F.min("id").alias("_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in [*BITS, "wide"])), "leaves")
     signatures = _nodes(leaves, "set")
 
-    scattered = F.struct(F.xxhash64("set"), "set")
-    pivots = roots.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.min(scattered)["set"].alias("other"))
+    # Copies with changes of their own may be similar to their original only. It has the most
+    # widely shared roots, so it is among the sets that others are compared with.
+    spread = roots.join(roots.groupBy("token").count(), "token").groupBy("set").agg(F.sum("count").alias("spread"))
+    central, scattered = F.struct("spread", "set"), F.struct(F.xxhash64("set"), "set")
+    pivots = (roots.join(spread, "set").groupBy("token")
+              .agg(F.min("set").alias("low"), F.max(central)["set"].alias("central"), F.min(scattered)["set"].alias("other")))
     closest = (roots.join(pivots, "token")
-               .select(F.col("set").alias("a"), F.explode(F.array_distinct(F.array("low", "high", "other"))).alias("b"))
+               .select(F.col("set").alias("a"), F.explode(F.array_distinct(F.array("low", "central", "other"))).alias("b"))
                .where("a != b").groupBy("a", "b").count()
                .groupBy("a").agg(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False).alias("partners"))
                .select("a", F.explode(F.slice("partners", 1, PIVOTS)["b"]).alias("b")))
@@ -301,9 +312,11 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     grouped = written(leaves.join(groups, leaves.set == groups.node, "left")
                       .withColumn("group", F.coalesce("component", "set")).drop("node", "component", "wide"), "groups")
-    by_token = roots.join(grouped.select("set", "group"), "set").select("token", "group").distinct()
-    pairs = (by_token.withColumnRenamed("group", "a").join(by_token.withColumnRenamed("group", "b"), "token")
-             .where("a < b").select("a", "b").distinct())
+    by_token = roots.join(grouped.select("set", "group"), "set").groupBy("token", "group").agg(F.bool_or("early").alias("early"))
+    first = by_token.where("early").select("token", F.col("group").alias("a"))
+    second = by_token.select("token", F.col("group").alias("b"), F.col("early").alias("both"))
+    pairs = (first.join(second, "token").where("a < b or (a > b and not both)")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     open_pairs = written(_possible(pairs, _nodes(grouped, "group")), "open-pairs")
 
     # One side is opened first: a member of a that can't link with anything in b goes no further.
