@@ -7,7 +7,7 @@ key, which an empty value matches). Joining on that key yields exactly the candi
 in which the value's prefix occurs in the string; a final ``contains`` test keeps the true
 matches. No pair of string and value is formed unless the value's prefix occurs in the
 string, no side is broadcast, and the work grows with the total text length rather than
-with strings times values.
+with strings times values. The strings of a common key are dealt to several parts.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.functions.skew import spread_join
 
 KEY_LENGTH = 3
 
@@ -51,7 +52,7 @@ def match_values(strings: DataFrame, string_col: str, values: DataFrame,
                     .select("_v", F.lower("_v").alias("_lv"))
                     .withColumn("_key", F.substring("_lv", 1, KEY_LENGTH)))
     keyed_strings = _string_keys(strings.filter(F.col(string_col).isNotNull()), string_col)
-    return (keyed_values.join(keyed_strings, "_key")
+    return (spread_join(keyed_strings, keyed_values, ["_key"], by=["_s"])
             .filter(F.col("_ls").contains(F.col("_lv")))
             .select(F.col("_s").alias(string_col), F.col("_v").alias(value_col))
             .distinct())

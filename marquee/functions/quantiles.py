@@ -12,8 +12,8 @@ scale, so the ranks are found in two passes:
    values (about ``n / accuracy`` of them) are ranked per group with a window, and the two
    middle ranks are read off the running counts.
 
-Every step is a partial-then-final aggregate or a join on the group keys, so a hot group
-is combined map-side like any other.
+Equal values of a group are combined first, and the join that brings the bracket to a group's
+values deals them to several parts, so no step gathers a hot group in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.skew import spread_join
+
 DEFAULT_ACCURACY = 10_000
 # How many approximation errors the bracket is widened by on each side.
 BRACKET_ERRORS = 4
@@ -46,15 +48,15 @@ def grouped_with_median(df: DataFrame, keys: list[str], value: str, median_col:
     bounds = first.select(*[F.col(k) for k in keys], "_n",
                           F.col("_bracket")[0].alias("_lo"), F.col("_bracket")[1].alias("_hi"))
 
-    values = df.filter(v.isNotNull()).select(*keys, v.alias("_v"))
-    tagged = values.join(bounds, _on(values, bounds, keys)).select(
-        *[values[k] for k in keys], "_v", "_lo", "_hi", "_n")
+    values = (df.filter(v.isNotNull()).groupBy(*keys, v.alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    tagged = spread_join(values, bounds, keys, by=["_v"])
     # One aggregate: values below the bracket collapse into one NULL-valued row per group,
     # values inside it into one row per distinct value; values above it are not needed.
     counted = (tagged.filter(F.col("_v") <= F.col("_hi"))
                .withColumn("_in", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")))
                .groupBy(*keys, "_in")
-               .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n")))
+               .agg(F.sum("_copies").alias("_c"), F.first("_n").alias("_n")))
     group = Window.partitionBy(*keys)
     running = F.sum(F.when(F.col("_in").isNotNull(), F.col("_c")).otherwise(0)).over(
         group.orderBy(F.col("_in").asc_nulls_first())
@@ -72,7 +74,9 @@ def grouped_with_median(df: DataFrame, keys: list[str], value: str, median_col:
 
     medians = (ranked.groupBy(*keys)
                .agg(((at(low_rank) + at(high_rank)) / 2).alias(median_col)))
-    result = first.drop("_n", "_bracket")
+    result = first.drop("_bracket")
+    missed = F.raise_error(F.lit("the bracket around a median missed it; raise the accuracy"))
+    median = F.when(F.col("_n") > 0, F.coalesce(medians[median_col], missed.cast("double")))
     return (result.join(medians, _on(result, medians, keys), "left")
             .select(*[result[k] for k in keys],
-                    *[c for c in result.columns if c not in keys], medians[median_col]))
+                    *[c for c in result.columns if c not in [*keys, "_n"]], median.alias(median_col)))

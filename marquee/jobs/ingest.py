@@ -110,6 +110,14 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_plans.backfill_load(store, _read(spark, data_dir, "discovery_pages"), AS_OF)
 
 
+def enrich_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the latest observation of each exported movie never loaded and of each loaded one
+    without financials; return them."""
+    work, store = _raw_store(spark, data_dir, "backlog")
+    return bronze_plans.enrich_backlog(store, _read(spark, data_dir, "id_exports"),
+                                       _read(spark, data_dir, "detail_payloads"), f"{work}/backlog", AS_OF)
+
+
 def refresh_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a fresh observation per raw row of a recent or future release; return them."""
     _, store = _raw_store(spark, data_dir, "refresh")

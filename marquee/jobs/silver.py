@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import clean, companies, dashboard, monitor, reports, scenarios, workbook
+from marquee.operators import (
+    clean, companies, dashboard, forecast, history, monitor, reports, scenarios, workbook,
+)
 from marquee.plans.views import BRIDGE_VIEW, SCORECARD_VIEW, SILVER_VIEW
 from marquee.session import use_utc
 from marquee.sources.tables import read_table
@@ -298,6 +300,36 @@ def language_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.language_year_trend(silver(spark, data_dir))
 
 
+def cohort_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures for every choice of original language and genre."""
+    return dashboard.cohort_kpis(silver(spark, data_dir))
+
+
+def backtest_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the investment simulator would have expected of each past movie."""
+    return scenarios.backtest_scenarios(silver(spark, data_dir))
+
+
+def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue forecasts for later movies, learned from those released before 2024."""
+    return forecast.forecast_revenue(silver(spark, data_dir))
+
+
+def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures at the end of each load day."""
+    return history.kpi_history(raw_movies(spark, data_dir))
+
+
+def compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows before and after compaction per load day."""
+    return history.compaction_savings(raw_movies(spark, data_dir))
+
+
+def popularity_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each movie's popularity changes between its two latest observed days."""
+    return history.popularity_velocity(raw_movies(spark, data_dir))
+
+
 def release_heatmap_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release heatmap as a month-by-weekday grid of mean ROI."""
     return dashboard.release_heatmap_grid(silver(spark, data_dir))

@@ -169,11 +169,12 @@ DEFAULT_COHORT = dict(start=dt.date(2020, 1, 1), end=dt.date(2026, 6, 30),
 
 
 def cohort_filter(m: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
-                  languages=None, genre: str | None = None) -> DataFrame:
+                  languages=None, genre: str | None = None, original_languages=None) -> DataFrame:
     """Silver movies within an optional date range, language set and single genre.
 
-    Each given parameter must hold; NULL release dates fail a given range. The genre must
-    equal one of the trimmed parts of the genre string exactly.
+    Each given parameter must hold; NULL release dates fail a given range. ``languages`` are
+    market language names, ``original_languages`` codes as stored. The genre must equal one of
+    the trimmed parts of the genre string exactly.
     """
     cond = F.lit(True)
     if start is not None:
@@ -182,11 +183,45 @@ def cohort_filter(m: DataFrame, start: dt.date | None = None, end: dt.date | Non
         cond = cond & (F.col("release_date") <= F.lit(end))
     if languages is not None:
         cond = cond & F.col("language_name").isin(list(languages))
+    if original_languages is not None:
+        cond = cond & F.col("original_language").isin(list(original_languages))
     if genre is not None:
         cond = cond & F.array_contains(C.split_trimmed(F.col("genres")), genre)
     return m.filter(F.coalesce(cond, F.lit(False)))
 
 
+def cohort_kpis(m: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The headline figures for every choice of the filter panel that holds movies: one original
+    language or all, with one genre or all, within an optional release-date range.
+
+    Movies are summed per language and genre once; the rows for all languages add those up.
+    """
+    means = {"avg_popularity": "popularity", "avg_rating": "vote_average", "avg_vote_count": "vote_count", "avg_roi": "roi"}
+    sums = {"total_votes": "vote_count", "total_revenue": "revenue", "total_net_profit": "net_profit", "_budget": "budget"}
+    own_genres = F.transform(F.array_distinct(C.split_trimmed(F.col("genres"))), lambda g: F.struct(
+        F.lit(False).alias("all_genres"), g.alias("genre")))
+    all_genres = F.array(F.struct(F.lit(True).alias("all_genres"), F.lit(None).cast("string").alias("genre")))
+    parts = (cohort_filter(m, start, end).withColumn("_g", F.explode(F.concat(all_genres, own_genres)))
+             .groupBy("_g", "original_language")
+             .agg(F.count(F.lit(1)).alias("movie_count"), *(F.sum(c).alias(name) for name, c in sums.items()),
+                  *(f(c).alias(f"{kind}_{name}") for name, c in means.items() for kind, f in (("_sum", F.sum), ("_n", F.count)))))
+    languages = F.array(F.struct(F.lit(False).alias("all_languages"), F.col("original_language").alias("original_language")),
+                        F.struct(F.lit(True).alias("all_languages"), F.lit(None).cast("string").alias("original_language")))
+    added = [c for c in parts.columns if c not in ("_g", "original_language")]
+    totals = (parts.withColumn("_l", F.explode(languages)).groupBy("_l", "_g")
+              .agg(*(F.sum(c).alias(c) for c in added)))
+
+    def mean(name: str):
+        return F.try_divide(F.col(f"_sum_{name}").cast("double"), F.col(f"_n_{name}")).alias(name)
+
+    profit = F.col("total_net_profit").cast("double")
+    return totals.select(
+        "_l.*", "_g.*", "movie_count", mean("avg_popularity"), mean("avg_rating"), mean("avg_vote_count"),
+        "total_votes", "total_revenue", "total_net_profit", mean("avg_roi"),
+        F.try_divide(profit, "_budget").alias("roi_multiplier"),
+        F.try_divide(profit, "total_revenue").alias("profit_margin"))
+
+
 def genre_language_roi(bridge: DataFrame) -> DataFrame:
     """Per single genre and market language: bridge rows, mean and exact median ROI."""
     return (grouped_with_median(bridge, ["individual_genre", "language_name"], "roi",
@@ -329,6 +364,27 @@ WHERE release_date BETWEEN DATE '2020-01-01' AND DATE '2026-06-30'
         'Drama')
 """)
 
+COHORT_KPIS_SQL = over_silver(f"""
+, by_genre AS (
+    SELECT silver.*, true AS all_genres, CAST(NULL AS VARCHAR) AS genre FROM silver
+    UNION ALL
+    SELECT silver.*, false, g.genre
+    FROM silver, unnest(list_distinct(list_transform(
+        string_split(genres, ','), lambda p: regexp_replace(p, '{C.EDGE_SPACE}', '', 'g')))) AS g(genre)
+), choices AS (
+    SELECT *, false AS all_languages, original_language AS chosen FROM by_genre
+    UNION ALL SELECT *, true, NULL FROM by_genre
+)
+SELECT all_languages, chosen AS original_language, all_genres, genre, count(*) AS movie_count,
+       avg(popularity) AS avg_popularity, avg(vote_average) AS avg_rating,
+       avg(vote_count) AS avg_vote_count, CAST(sum(vote_count) AS BIGINT) AS total_votes,
+       CAST(sum(revenue) AS BIGINT) AS total_revenue,
+       CAST(sum(net_profit) AS BIGINT) AS total_net_profit, avg(roi) AS avg_roi,
+       sum(net_profit) / nullif(sum(budget), 0) AS roi_multiplier,
+       sum(net_profit) / nullif(sum(revenue), 0) AS profit_margin
+FROM choices GROUP BY all_languages, chosen, all_genres, genre
+""".replace("\n, by_genre", ", by_genre", 1))
+
 GENRE_LANGUAGE_ROI_SQL = over_bridge("""
 SELECT individual_genre, language_name, count(*) AS movie_count, avg(roi) AS avg_roi,
        median(roi) AS median_roi

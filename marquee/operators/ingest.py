@@ -41,10 +41,14 @@ def discover_recent(pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Dat
 
 
 def latest_observations(payloads: DataFrame, day: dt.date) -> DataFrame:
-    """Per requested movie id, the flattened fetch of run ``day`` with the latest fetch time
-    (then the largest fetch id). Columns: ``requested_id`` plus the 18 raw columns."""
-    fetched = landed.flatten_fetches(
-        landed.usable_fetches(payloads.filter(F.col("run_date") == F.lit(day))))
+    """Per requested movie id, the latest observation among the fetches of run ``day``."""
+    return latest_fetches(payloads.filter(F.col("run_date") == F.lit(day)))
+
+
+def latest_fetches(payloads: DataFrame) -> DataFrame:
+    """Per requested movie id, the flattened fetch with the latest fetch time (then the largest
+    fetch id; of repeated deliveries, any). Columns: ``requested_id`` plus the 18 raw columns."""
+    fetched = landed.flatten_fetches(landed.usable_fetches(payloads))
     window = Window.partitionBy("movie_id").orderBy(F.col("fetched_at").desc(),
                                                     F.col("fetch_id").desc())
     return (fetched.withColumn("_rank", F.row_number().over(window))
@@ -153,6 +157,27 @@ def untracked_export_ids(exports: DataFrame, raw: DataFrame,
     return listed.join(seen, "id", "left_anti")
 
 
+def thin_ids(raw: DataFrame) -> DataFrame:
+    """Non-NULL ids of which no raw row knows a budget or a revenue (0 is known)."""
+    return (raw.filter(F.col("id").isNotNull())
+            .groupBy("id").agg(F.max(F.coalesce("budget", "revenue")).alias("_known"))
+            .filter(F.col("_known").isNull()).select("id"))
+
+
+def backlog_observations(exports: DataFrame, raw: DataFrame, payloads: DataFrame,
+                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The latest observation of each movie that waits for enrichment, fetched up to the run day.
+
+    Those are the exported ids never loaded (reason 'export') and the loaded ones without any
+    financials (reason 'thin'). Ids without a usable fetch give no row.
+    """
+    backlog = (untracked_export_ids(exports, raw, as_of).withColumn("reason", F.lit("export"))
+               .unionByName(thin_ids(raw).withColumn("reason", F.lit("thin")))
+               .withColumnRenamed("id", "requested_id"))
+    observed = latest_fetches(payloads.filter(F.col("run_date") <= F.lit(run_day(as_of))))
+    return backlog.join(observed, "requested_id")
+
+
 def backfill_rows(pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Thin raw rows from backfill listings: each movie's first arrival (by request order and
     page position), the summary columns copied, one load time, everything else NULL."""
@@ -279,6 +304,21 @@ WHERE file_name = '{_EXPORT_FILE}' AND json_extract(line, '$.id') IS NOT NULL
 EXCEPT SELECT id FROM movies_raw
 """
 
+ENRICH_BACKLOG_SQL = f"""
+WITH backlog AS (
+    SELECT id AS requested_id, 'export' AS reason FROM ({UNTRACKED_EXPORT_IDS_SQL})
+    UNION ALL
+    SELECT id, 'thin' FROM movies_raw WHERE id IS NOT NULL
+    GROUP BY id HAVING count(budget) + count(revenue) = 0
+), latest AS (
+    SELECT *, row_number() OVER (PARTITION BY movie_id
+                                 ORDER BY fetched_at DESC, fetch_id DESC) AS pick
+    FROM ({landed.FLATTENED_FETCHES_SQL}) WHERE run_date <= DATE '{_T.isoformat()}'
+)
+SELECT b.requested_id, b.reason, {", ".join("o." + c for c in schemas.RAW_COLUMNS)}
+FROM backlog b JOIN latest o ON o.movie_id = b.requested_id AND o.pick = 1
+"""
+
 FETCH_OUTCOMES_BY_DAY_SQL = """
 WITH f AS (
     SELECT run_date, fetch_id, count(*) AS copies, any_value(http_status) AS status,

@@ -19,7 +19,7 @@ Plan, chosen so that no proposal is ever paired with individual movies:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
@@ -36,9 +36,12 @@ def _band(budget):
 def _with_any(reduced: DataFrame, string_col: str, pairs: DataFrame, value_col: str,
               out: str) -> DataFrame:
     """Rows once per matching value of ``value_col`` in ``pairs``, plus once with NULL."""
-    specific = reduced.join(pairs, string_col).withColumnRenamed(value_col, out)
-    anything = reduced.withColumn(out, F.lit(None).cast("string"))
-    return specific.unionByName(anything)
+    # A string contains only so many values, so their list is short.
+    values = pairs.groupBy(string_col).agg(F.collect_set(value_col).alias("_values"))
+    choices = F.concat(F.coalesce("_values", F.array().cast("array<string>")),
+                       F.array(F.lit(None).cast("string")))
+    return (reduced.join(values, string_col, "left")
+            .withColumn(out, F.explode(choices)).drop("_values"))
 
 
 def score_scenarios(m: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -63,8 +66,7 @@ def score_scenarios(m: DataFrame, scenarios: DataFrame) -> DataFrame:
                                  proposals.select("_company"), "_company")
 
     wanted = proposals.select(*_KEY).distinct()
-    by_lang = (reduced.withColumn("_lang", F.col("_movie_lang"))
-               .unionByName(reduced.withColumn("_lang", F.lit(None).cast("string"))))
+    by_lang = reduced.withColumn("_lang", F.explode(F.array("_movie_lang", F.lit(None))))
     by_genre = _with_any(by_lang, "genres", genre_pairs, "_genre", "_genre")
     # Keep only (band, language, genre) combinations some proposal asks for before the
     # company expansion multiplies the rows.
@@ -94,6 +96,54 @@ def score_scenarios(m: DataFrame, scenarios: DataFrame) -> DataFrame:
     ).orderBy("scenario_id"))
 
 
+def backtest_scenarios(m: DataFrame) -> DataFrame:
+    """What the simulator would have expected of each past movie, from earlier releases only.
+
+    One row per movie of known budget, revenue and release date and distinct genre of it.
+    Comparables were released before the movie, in its budget band and market language, and
+    their genre string contains the genre, ignoring case. They are summed per release day and
+    then over the days, so movies are never paired with each other.
+    """
+    known = (m.filter((F.col("budget") > 0) & (F.col("revenue") > 0) & F.col("release_date").isNotNull())
+             .withColumn("_band", _band(F.col("budget"))))
+    rated = known.select("id", "budget", "revenue", "_band", "language_name", "release_date",
+                         F.explode(F.array_distinct(C.split_trimmed(F.col("genres")))).alias("genre"))
+    pairs = match_values(known.select("genres"), "genres", rated.select("genre"), "genre")
+    group = ["_band", "language_name", "genre"]
+    daily = (known.groupBy("_band", "language_name", "genres", "release_date")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("roi").alias("_roi_sum"),
+                  F.count_if(F.col("net_profit") > 0).alias("_wins"))
+             .join(pairs, "genres").groupBy(*group, "release_date")
+             .agg(*(F.sum(c).alias(c) for c in ("_n", "_roi_sum", "_wins"))))
+    earlier = Window.partitionBy(*group).orderBy("release_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = daily.select(*group, "release_date", *(F.sum(c).over(earlier).alias(c) for c in ("_n", "_roi_sum", "_wins")))
+    return (rated.join(before, [*group, "release_date"], "left")
+            .select("id", "genre", F.coalesce("_n", F.lit(0)).alias("comparable_count"),
+                    (F.col("budget") + F.col("budget") * F.try_divide("_roi_sum", "_n")).alias("expected_revenue"),
+                    F.col("revenue").alias("actual_revenue"),
+                    F.try_divide(F.col("_wins").cast("double"), "_n").alias("success_rate")))
+
+
+BACKTEST_SCENARIOS_SQL = over_silver(f"""
+, known AS (
+    SELECT *, {C.budget_band_sql("budget", (0, 1, 2, 3))} AS b
+    FROM silver WHERE budget > 0 AND revenue > 0 AND release_date IS NOT NULL
+), rated AS (
+    SELECT DISTINCT id, budget, revenue, b, language_name, release_date,
+           regexp_replace(p.part, '{C.EDGE_SPACE}', '', 'g') AS genre
+    FROM known, unnest(string_split(genres, ',')) AS p(part)
+)
+SELECT r.id, r.genre, count(k.b) AS comparable_count,
+       r.budget + r.budget * avg(k.roi) AS expected_revenue, r.revenue AS actual_revenue,
+       CASE WHEN count(k.b) > 0
+            THEN count(k.b) FILTER (WHERE k.net_profit > 0) / count(k.b) END AS success_rate
+FROM rated r LEFT JOIN known k
+  ON k.b = r.b AND k.language_name = r.language_name AND k.release_date < r.release_date
+ AND contains(lower(k.genres), lower(r.genre))
+GROUP BY r.id, r.genre, r.budget, r.revenue
+""".replace("\n, known", ", known", 1))
+
+
 # Reference SQL (DuckDB dialect): each proposal checked against each movie directly.
 SCORE_SCENARIOS_SQL = over_silver(f"""
 , band AS (

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marquee.functions import columns as C
 from marquee.functions.matching import match_values
 from marquee.functions.quantiles import grouped_with_median
+from marquee.functions.skew import spread_join
 from marquee.operators.reports import over_dashboard_export
 
 FILTER_DIMENSIONS = ["genres", "production_countries", "production_companies",
@@ -55,7 +56,7 @@ def summary_by_match(x: DataFrame, values: DataFrame, list_col: str, value_col:
     """
     names = values.select(F.col(value_col)).filter(F.col(value_col).isNotNull()).distinct()
     pairs = match_values(x.select(list_col), list_col, names, value_col)
-    matched = x.join(pairs, list_col)
+    matched = spread_join(x, pairs, [list_col], by=["id"])
     summary = summarize(matched, [value_col], measure, median_col, aggregates, approx)
     return (names.join(summary, value_col, "left")
             .fillna(0, subset=["movie_count"])

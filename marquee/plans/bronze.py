@@ -96,6 +96,19 @@ def backfill_load(store: TableStore, pages: DataFrame,
     return store.append(rows, key)
 
 
+def enrich_backlog(store: TableStore, exports: DataFrame, payloads: DataFrame, path: str,
+                   as_of: dt.datetime = ingest.DEFAULT_AS_OF) -> DataFrame:
+    """Append the observations of the movies that wait for enrichment; return them with the
+    requested ids and reasons, as written to the new table at ``path``."""
+    key = f"backlog-{ingest.run_day(as_of):%Y%m%d}"
+    # A retried run replaces its own batch, so that batch doesn't shorten the backlog.
+    found = ingest.backlog_observations(exports, store.read(exclude=(key,)), payloads, as_of)
+    found.write.parquet(path)
+    found = found.sparkSession.read.schema(found.schema).parquet(path)
+    store.append(found.select(*schemas.RAW_COLUMNS), key)
+    return found
+
+
 def refresh_recent(store: TableStore, payloads: DataFrame,
                    as_of: dt.datetime = ingest.DEFAULT_AS_OF,
                    candidates_from_batches: bool = True) -> DataFrame:

@@ -35,10 +35,25 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 # When reading, an empty unquoted field is reported as this marker and then read as NULL,
-# while an empty quoted field stays the empty string. Only a value consisting of exactly one
-# NUL character could be confused with it.
+# while an empty quoted field stays the empty string. Values made of NUL characters alone are
+# written with one more, so that none equals the marker.
 READ_NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": READ_NULL_MARKER}
+ONLY_NULS = r"^\x00+\z"
+
+
+def _texts_changed(df: DataFrame, change) -> DataFrame:
+    """df with ``change`` applied to texts made of NUL characters alone."""
+    return df.select(*(F.when(F.col(f.name).rlike(ONLY_NULS), change(F.col(f.name))).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else f.name for f in df.schema))
+
+
+def escaped(df: DataFrame) -> DataFrame:
+    return _texts_changed(df, lambda text: F.concat(text, F.lit(READ_NULL_MARKER)))
+
+
+def unescaped(df: DataFrame) -> DataFrame:
+    return _texts_changed(df, lambda text: F.substring(text, F.lit(2), F.length(text)))
 
 MAIN_DATA = "Main Data"
 GENRE_REF = "Genre Ref"
@@ -97,8 +112,6 @@ def publish_extracts(spark: SparkSession, m: DataFrame, aliases: DataFrame,
     if persist:
         m = m.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Reference lists hold one row per distinct name, so each is written as one sorted
-        # file; the main extract keeps the parallelism of silver.
         outputs = {
             MAIN_DATA: sync_export(m),
             # Sorted over all part files, read in order.
@@ -108,7 +121,7 @@ def publish_extracts(spark: SparkSession, m: DataFrame, aliases: DataFrame,
         }
         counts = []
         for name, df in outputs.items():
-            _, rows = extract_store(spark, root, name).replace_counted(df)
+            _, rows = extract_store(spark, root, name).replace_counted(escaped(df))
             counts.append((name, rows))
     finally:
         if persist:
@@ -118,12 +131,12 @@ def publish_extracts(spark: SparkSession, m: DataFrame, aliases: DataFrame,
 
 def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a published extract, typed by its declared schema."""
-    return extract_store(spark, root, name).read()
+    return unescaped(extract_store(spark, root, name).read())
 
 
 def write_main_extract(spark: SparkSession, m: DataFrame, root: str) -> int:
     """Write only the main extract; returns its version number."""
-    return extract_store(spark, root, MAIN_DATA).replace(sync_export(m))
+    return extract_store(spark, root, MAIN_DATA).replace(escaped(sync_export(m)))
 
 
 # Reference SQL (DuckDB dialect) over ``movies_raw`` and ``company_aliases``.

@@ -56,10 +56,8 @@ def _joined_names(names: Column) -> Column:
 
 
 def usable_fetches(payloads: DataFrame) -> DataFrame:
-    """Successful fetches with a complete JSON object body, one row per fetch_id."""
-    return (payloads.filter(F.col("http_status") == 200)
-            .dropDuplicates(["fetch_id"])
-            .filter(is_complete_object(F.col("body"))))
+    """Successful fetches with a complete JSON object body, repeated deliveries included."""
+    return payloads.filter((F.col("http_status") == 200) & is_complete_object(F.col("body")))
 
 
 def flatten_fetches(fetches: DataFrame) -> DataFrame:
@@ -90,8 +88,12 @@ def flatten_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def flatten_details(payloads: DataFrame) -> DataFrame:
-    """One raw observation per usable fetch: ``fetch_id`` plus the 18 raw columns."""
-    return flatten_fetches(usable_fetches(payloads)).select("fetch_id", *schemas.RAW_COLUMNS)
+    """One raw observation per usable fetch: ``fetch_id`` plus the 18 raw columns.
+
+    Repeated deliveries are removed after flattening, so that no response body is shuffled.
+    """
+    return (flatten_fetches(usable_fetches(payloads)).select("fetch_id", *schemas.RAW_COLUMNS)
+            .dropDuplicates(["fetch_id"]))
 
 
 def explode_discovery(pages: DataFrame, successful_only: bool = True) -> DataFrame:

@@ -6,8 +6,11 @@ import os
 
 import pytest
 
+from marquee.jobs import ingest as ingest_jobs
 from marquee.jobs import silver as jobs
-from marquee.operators import clean, reports
+from marquee.operators import (
+    clean, companies, dashboard, history, ingest, monitor, reports, scenarios, workbook,
+)
 
 from oracle import assert_same_rows
 
@@ -37,8 +40,6 @@ def test_matches_reference_sql(spark, data_root, scale, name, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
-from marquee.operators import companies, dashboard, monitor, scenarios, workbook  # noqa: E402
-
 MORE_CASES = [
     ("market_kpis", jobs.market_kpis, dashboard.MARKET_KPIS_SQL),
     ("language_market", jobs.language_market, dashboard.LANGUAGE_MARKET_SQL),
@@ -76,6 +77,12 @@ MORE_CASES = [
     ("downward_revisions", jobs.downward_revisions, clean.DOWNWARD_REVISIONS_SQL),
     ("language_year_trend", jobs.language_year_trend, dashboard.LANGUAGE_YEAR_TREND_SQL),
     ("release_heatmap_grid", jobs.release_heatmap_grid, dashboard.RELEASE_HEATMAP_GRID_SQL),
+    ("cohort_kpis", jobs.cohort_kpis, dashboard.COHORT_KPIS_SQL),
+    ("backtest_scenarios", jobs.backtest_scenarios, scenarios.BACKTEST_SCENARIOS_SQL),
+    ("kpi_history", jobs.kpi_history, history.KPI_HISTORY_SQL),
+    ("compaction_savings", jobs.compaction_savings, history.COMPACTION_SAVINGS_SQL),
+    ("popularity_velocity", jobs.popularity_velocity, history.POPULARITY_VELOCITY_SQL),
+    ("enrich_backlog", ingest_jobs.enrich_backlog, ingest.ENRICH_BACKLOG_SQL),
 ]
 
 
