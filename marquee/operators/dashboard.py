@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
@@ -18,9 +18,12 @@ from marquee.functions.quantiles import grouped_with_median
 from marquee.operators.clean import over_silver
 
 
-def share_of_total(count_col: str) -> "F.Column":
-    """A group's share of the sum of ``count_col`` over all groups of an aggregated result."""
-    return F.col(count_col) / F.sum(count_col).over(Window.partitionBy())
+def with_share(groups: DataFrame, count_col: str, share_col: str) -> DataFrame:
+    """Aggregated ``groups`` with each one's share of the sum of ``count_col``.
+
+    The sum is a scalar subquery over the same aggregation, whose shuffle Spark reuses.
+    """
+    return groups.withColumn(share_col, F.col(count_col) / groups.select(F.sum(count_col)).scalar())
 
 
 def market_kpis(m: DataFrame) -> DataFrame:
@@ -36,11 +39,11 @@ def market_kpis(m: DataFrame) -> DataFrame:
 
 def language_market(m: DataFrame) -> DataFrame:
     """Per original language as stored: means, movie count and share of the catalog."""
-    return (m.groupBy("original_language")
-            .agg(F.avg("popularity").alias("avg_popularity"),
-                 F.avg("vote_average").alias("avg_rating"),
-                 F.count(F.lit(1)).alias("movie_count"))
-            .withColumn("catalog_share", share_of_total("movie_count"))
+    languages = (m.groupBy("original_language")
+                 .agg(F.avg("popularity").alias("avg_popularity"),
+                      F.avg("vote_average").alias("avg_rating"),
+                      F.count(F.lit(1)).alias("movie_count")))
+    return (with_share(languages, "movie_count", "catalog_share")
             .orderBy(F.col("movie_count").desc(), F.col("original_language").asc_nulls_first()))
 
 
@@ -51,10 +54,10 @@ def genre_bridge(m: DataFrame) -> DataFrame:
 
 def genre_saturation(bridge: DataFrame) -> DataFrame:
     """Movie-genre pairs per single genre, share of all pairs and mean ROI."""
-    return (bridge.groupBy("individual_genre")
-            .agg(F.count(F.lit(1)).alias("pair_count"), F.avg("roi").alias("avg_roi"))
-            .select("individual_genre", "pair_count",
-                    share_of_total("pair_count").alias("pair_share"), "avg_roi")
+    genres = (bridge.groupBy("individual_genre")
+              .agg(F.count(F.lit(1)).alias("pair_count"), F.avg("roi").alias("avg_roi")))
+    return (with_share(genres, "pair_count", "pair_share")
+            .select("individual_genre", "pair_count", "pair_share", "avg_roi")
             .orderBy(F.col("pair_count").desc(), "individual_genre"))
 
 
