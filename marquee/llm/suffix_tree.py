@@ -1,19 +1,19 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 A state of the tree is a context: the last word, the last two, and so on. A longer context gets
-a state only if enough training text follows it and its next words differ from those of the
-shorter one by more than chance. Each state keeps the frequent next words with discounted
-frequencies and leaves the rest to the next shorter context, down to single-word frequencies.
-A text is scored from the longest state that its preceding words reach.
+a state only if its next words differ from those of the shorter one by more than chance. Each
+state keeps its repeated next words with discounted frequencies and leaves the rest to the next
+shorter context, down to single-word frequencies.
 
-States and their next words need a minimum share of all training words, which bounds the tree at
-any corpus size; it is broadcast. Counts of all other words are joined by word.
+How much a context changes the log probability of a next word doesn't depend on the rest of the
+text. So the tree is a table of such differences, which grows with the corpus: a text's score is
+the sum of those that its runs of words find. Only the most frequent ones are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import read_table, written
-from marquee.llm.words import Block, Lookup, word_blocks
+from marquee.llm.words import Block, Lookup, mix, word_blocks
 
-DEPTH = 2
-KNOWN_SHARE = 1e-6      # of all training words: at most a million words are broadcast
-SYMBOL_SHARE = 1e-4     # at most 10,000 words form contexts and are predicted from them
-BRANCH_SHARE = 2e-6     # at most 500,000 next words over all states of one depth
+DEPTH = 4               # words of the longest context
+LEAST_COUNT = 3         # occurrences of a context with its next word
+KNOWN_SHARE = 2e-7      # of all training words: what is more frequent is broadcast
 DISCOUNT = 0.75
 UNSEEN = 0.5
-END = np.uint64(0x5EED0E2D)
+START, END = np.uint64(0x57A127ED), np.uint64(0x5EED0E2D)
 FOLDS, HELD_OUT_FOLD = 5, 1
+MOST_FILTER_BITS = 29
+HELD_KEYS = 1 << 23     # counted at once in a task
 
 
 def held_out(doc_id: Column) -> Column:
@@ -39,140 +40,140 @@ def held_out(doc_id: Column) -> Column:
 
 
 def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of a block with an end after each text, and where each text begins."""
-    first = block.first + np.arange(block.texts + 1)
+    """Word hashes of a block with a start before and an end after each text, and where each
+    text begins."""
+    first = block.first + 2 * np.arange(block.texts + 1)
     symbols = np.full(first[-1], END, np.uint64)
-    symbols[np.arange(len(block.hashes)) + block.owners()] = block.hashes
+    symbols[first[:-1]] = START
+    symbols[np.arange(len(block.hashes)) + 2 * block.owners() + 1] = block.hashes
     return symbols, first
 
 
-@dataclass
-class SuffixTree:
-    """States are numbered from 1; 0 is the root and -1 none. Symbols are numbered from 0, and
-    the last two numbers stand for any other word and for the start of a text."""
-
-    symbols: Lookup
-    size: int                   # of the symbol numbers
-    children: Lookup            # state * size + older symbol: longer state
-    branches: Lookup            # state * size + next symbol: discounted probability
-    backoff: np.ndarray         # by state: what is left to the shorter context
-    usual: np.ndarray           # by symbol: its probability without context
-
-    def arrays(self) -> tuple:
-        """The tree as plain arrays, for broadcasting."""
-        lookups = [(t.keys, t.values, t.default) for t in (self.symbols, self.children, self.branches)]
-        return lookups, self.size, self.backoff, self.usual
-
-    @classmethod
-    def of_arrays(cls, lookups: list[tuple], size: int, backoff: np.ndarray, usual: np.ndarray) -> SuffixTree:
-        symbols, children, branches = (Lookup(*t) for t in lookups)
-        return cls(symbols, size, children, branches, backoff, usual)
-
-    def states(self, numbers: np.ndarray, first: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-        """For contexts of one word, two words and so on up to depth, the state of each position."""
-        position = np.arange(len(numbers)) - np.repeat(first[:-1], np.diff(first))
-        state = np.zeros(len(numbers), np.int64)
-        for d in range(1, depth + 1):
-            older = np.full(len(numbers), self.size - 1)
-            older[d:] = numbers[:len(numbers) - d]
-            older[position < d] = self.size - 1
-            state = np.where((state >= 0) & (position >= d - 1), self.children(state * self.size + older), -1)
-            yield state
-
-
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    values, counts = np.unique(keys, return_counts=True)
-    return pa.record_batch([values.view(np.int64), counts.astype(np.int64)], names=["key", "count"])
-
-
-def _count(texts: DataFrame, counted: Callable[[], Callable[[Block], np.ndarray]], purpose: str) -> DataFrame:
-    """key and count over all texts. counted is called once in each task, for a function that
-    gives the keys of a block."""
+def run_key(context: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The key of a run of words from those of the run without its last and its first word."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + tail)
+
+
+def runs(symbols: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of one word, two words and so on: the places of next words that have such a
+    context, the context's key, and the key of the run without its first word."""
+    position = np.arange(len(symbols)) - np.repeat(first[:-1], np.diff(first))
+    keys, length = symbols, 1
+    while True:
+        at = np.flatnonzero(position >= length)
+        context, tail = keys[at - 1], keys[at]
+        yield at, context, tail
+        keys = np.zeros(len(symbols), np.uint64)
+        keys[at] = run_key(context, tail)
+        length += 1
+
+
+class KeyFilter:
+    """Tells most keys that a table lacks from those it has, in at most 64 MB."""
+
+    def __init__(self, table: DataFrame):
+        self.shift = 64 - min(max((16 * table.count()).bit_length(), 16), MOST_FILTER_BITS)
+        place = F.shiftrightunsigned("key", self.shift)
+        words = (table.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow())
+        self.bits = np.zeros(1 << (58 - self.shift), np.uint64)
+        self.bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        place = keys >> np.uint64(self.shift)
+        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """key and count of each word, and of the end of texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of = counted()
         for batch in batches:
-            parts = [keys_of(b) for b in word_blocks(batch.column(0), fold_case=True)]
+            parts = [tokens(b)[0] for b in word_blocks(batch.column(0), fold_case=True)]
             if parts:
-                yield _counted(np.concatenate(parts))
+                symbols = np.concatenate(parts)
+                keys, counts = np.unique(symbols[symbols != START], return_counts=True)
+                yield pa.record_batch([keys.view(np.int64), counts.astype(np.int64)], names=["key", "count"])
+
+    return written(texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")), "word-counts")
 
-    return written(texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")), purpose)
 
+def count_runs(texts: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+    """key, context, tail and count of the repeated runs of a context of `length` words and a
+    next word. shorter: the repeated runs of one word less, without which none can be repeated."""
+    shared = texts.sparkSession.sparkContext.broadcast(KeyFilter(shorter))
 
-def _at_least(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.where(F.col("count") >= least).orderBy("key").toPandas()
-    return rows["key"].to_numpy(np.int64), rows["count"].to_numpy(np.float64)
+    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        context, tail = (np.concatenate(x) for x in zip(*parts))
+        _, at, counts = np.unique(run_key(context, tail), return_index=True, return_counts=True)
+        return pa.record_batch([context[at].view(np.int64), tail[at].view(np.int64), counts.astype(np.int64)],
+                               names=["context", "tail", "count"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, parts, held = shared.value, [], 0
+        for batch in batches:
+            for block in word_blocks(batch.column(0), fold_case=True):
+                _, context, tail = next(islice(runs(*tokens(block)), length - 1, None))
+                usable = repeated(tail)
+                usable[usable] = repeated(context[usable])
+                parts.append((context[usable], tail[usable]))
+                held += len(parts[-1][0])
+                if held >= HELD_KEYS:
+                    yield counted(parts)
+                    parts, held = [], 0
+        if held:
+            yield counted(parts)
+
+    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, tail = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
+            yield pa.record_batch([run_key(context, tail).view(np.int64), *batch.columns], names=["key", *batch.schema.names])
 
-def grow_tree(texts: DataFrame, counts: DataFrame, total: int, scale: float, depth: int = DEPTH) -> SuffixTree:
-    """The suffix tree of training texts. counts: of their words; total: their sum; scale: what
-    smoothed counts are divided by."""
-    keys, frequency = _at_least(counts, max(2, SYMBOL_SHARE * total))
-    size = len(keys) + 2
-    usual = (frequency + UNSEEN) / scale
-    none = np.zeros(0, np.int64)
-    tree = SuffixTree(Lookup(keys.view(np.uint64), np.arange(len(keys)), size - 2), size, Lookup(none, none, -1),
-                      Lookup(none, np.zeros(0)), np.ones(1), np.append(usual, [1 - usual.sum(), 0]))
-    spark = texts.sparkSession
-    for level in range(1, depth + 1):
-        shared = spark.sparkContext.broadcast(tree.arrays())
+    columns = "context long, tail long, count long"
+    return (texts.mapInArrow(count, columns).groupBy("context", "tail").agg(F.sum("count").alias("count"))
+            .where(F.col("count") >= LEAST_COUNT).mapInArrow(with_key, f"key long, {columns}"))
 
-        def extensions(level=level, shared=shared) -> Callable[[Block], np.ndarray]:
-            grown = SuffixTree.of_arrays(*shared.value)
 
-            def extend(block: Block) -> np.ndarray:
-                """(state of one word less, the word before it, next word) as one number."""
-                symbols, first = tokens(block)
-                numbers = grown.symbols(symbols)
-                state = np.zeros(len(numbers), np.int64)
-                for state in grown.states(numbers, first, level - 1):
-                    pass
-                position = np.arange(len(numbers)) - np.repeat(first[:-1], np.diff(first))
-                older = np.full(len(numbers), grown.size - 1)
-                older[level:] = numbers[:len(numbers) - level]
-                older[position < level] = grown.size - 1
-                usable = (state >= 0) & (position >= level - 1) & (older != grown.size - 2)
-                return (state[usable] * grown.size + older[usable]) * grown.size + numbers[usable]
-
-            return extend
-
-        branches = _count(texts, extensions, "branches")
-        context = F.floor(F.col("key") / size).cast("long").alias("key")
-        states, state_counts = _at_least(branches.groupBy(context).agg(F.sum("count").alias("count")), max(2, BRANCH_SHARE * total))
-        keys, branch_counts = _at_least(branches, max(2, BRANCH_SHARE * total))
-        known = np.isin(keys // size, states)
-        keys, branch_counts = keys[known], branch_counts[known]
-        if not len(keys):
-            break
-        own = np.searchsorted(states, keys // size)
-        share = branch_counts / state_counts[own]
+def grow_tree(texts: DataFrame, counts: DataFrame, total: int, scale: float, depth: int = DEPTH) -> tuple[DataFrame, int]:
+    """The suffix tree of training texts, and the length of its longest context.
 
+    The tree has a key, a count and a value: for the inverted key of a context, the log10 of what
+    it leaves to the shorter one; for a run of a context and a next word, what has to be added
+    to that. counts: of the words; total: their sum; scale: what smoothed counts are divided by.
+    """
+    words = counts.where(F.col("count") >= LEAST_COUNT).select("key", "count", ((F.col("count") + UNSEEN) / scale).alias("p"))
+    # As many texts start as end.
+    starts = counts.where(F.col("key") == int(END)).select(F.lit(int(START)).alias("key"), "count", F.lit(0.0).alias("p"))
+    shorter, length = words.unionAll(starts), 0
+    tree = counts.limit(0).select("key", "count", F.lit(0.0).alias("value"))
+    while length < depth:
+        found = written(count_runs(texts, length + 1, shorter), "runs")
+        found = (found.join(shorter.select(F.col("key").alias("context"), F.col("count").alias("seen")), "context")
+                 .join(shorter.select(F.col("key").alias("tail"), F.col("p").alias("usual")), "tail"))
+        share = F.col("count") / F.col("seen")
+        states = found.groupBy("context").agg(
+            F.count("*").alias("n"), F.max("seen").alias("total"), F.sum("count").alias("covered"), F.sum("usual").alias("expected"),
+            F.sum(F.col("count") * F.log(share / F.col("usual"))).alias("gain"))
         # Keep a context if its next words tell it from the shorter one: the likelihood they
         # gain has to exceed what as many free parameters gain by chance.
-        parents = states // size
-        usual = _probability(tree, parents[own], keys % size)
-        gain = np.bincount(own, branch_counts * np.log(share / np.maximum(usual, 1e-12)), len(states))
-        covered = np.bincount(own, share, len(states))
-        missing = np.maximum(1 - np.bincount(own, usual, len(states)), 1e-12)
-        gain += np.where(covered < 1, state_counts * (1 - covered) * np.log(np.maximum(1 - covered, 1e-12) / missing), 0)
-        chance = 0.5 * np.log(max(total, 2)) * np.bincount(own, minlength=len(states))
-        kept = (gain > chance) & (np.bincount(own, minlength=len(states)) > 0)
-
-        number = np.where(kept, np.cumsum(kept) + len(tree.backoff) - 1, -1)
-        chosen = kept[own]
-        probability = (branch_counts[chosen] - DISCOUNT) / state_counts[own[chosen]]
-        left = 1 - np.bincount(number[own[chosen]], probability, len(tree.backoff) + int(kept.sum()))[len(tree.backoff):]
-        tree = SuffixTree(
-            tree.symbols, size,
-            Lookup(np.concatenate([tree.children.keys, states[kept]]), np.concatenate([tree.children.values, number[kept]]), -1),
-            Lookup(np.concatenate([tree.branches.keys, number[own[chosen]] * size + keys[chosen] % size]),
-                   np.concatenate([tree.branches.values, probability])),
-            np.concatenate([tree.backoff, left]), tree.usual)
-    return tree
-
-
-def _probability(tree: SuffixTree, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The probability of symbols after the root or one-word states."""
-    return tree.branches(states * tree.size + symbols) + tree.backoff[states] * tree.usual[symbols]
+        others = F.col("total") - F.col("covered")
+        gain = F.col("gain") + F.when(others > 0, others * F.log(others / F.col("total") / F.greatest(1 - F.col("expected"), F.lit(1e-12)))).otherwise(0.0)
+        states = (states.where(gain > 0.5 * float(np.log(max(total, 2))) * F.col("n"))
+                  .select("context", ((others + DISCOUNT * F.col("n")) / F.col("total")).alias("left")))
+        p = F.coalesce((F.col("count") - DISCOUNT) / F.col("seen") + F.col("left") * F.col("usual"), F.col("usual"))
+        shorter = written(found.join(states, "context", "left").select("key", "count", "context", "seen", "left", "usual", p.alias("p")), "suffix-tree")
+        kept = shorter.where("left is not null")
+        if kept.isEmpty():
+            break
+        length += 1
+        tree = (tree.unionAll(kept.select("key", "count", F.log10(F.col("p") / F.col("usual") / F.col("left"))))
+                .unionAll(kept.select(F.bitwise_not("context"), "seen", F.log10("left")).distinct()))
+    return tree, length
+
+
+def _frequent(table: DataFrame, least: float) -> Lookup:
+    """Values of keys that are counted at least so often."""
+    rows = table.where(F.col("count") >= least).select("key", "value").toArrow()
+    return Lookup(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy())
 
 
 def score_texts(docs: DataFrame, *, depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -182,59 +183,64 @@ def score_texts(docs: DataFrame, *, depth: int = DEPTH, id_col: str = "doc_id",
 
     A-Z count as a-z. A NULL or empty text is just its end. Documents of NULL id train. Repeated
     rows train and are scored each. With no training text every token is equally unlikely.
+    depth: words of the longest context. Copies of texts with small edits give ever longer ones.
     """
     # Row numbers tell repeated documents apart.
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     training = docs.where(~held_out(F.col("id"))).select("text")
-    counts = _count(training, lambda: lambda block: tokens(block)[0], "word-counts")
+    counts = count_words(training)
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     scale = total + UNSEEN * (distinct + 1)
-    tree = grow_tree(training, counts, total, scale, depth)
-    keys, known_counts = _at_least(counts, max(1, KNOWN_SHARE * total))
+    tree, longest = grow_tree(training, counts, total, scale, depth)
+    words = counts.select("key", "count", F.log10((F.col("count") + UNSEEN) / UNSEEN).alias("value"))
+    least = max(1, KNOWN_SHARE * total)
+    unseen = float(np.log10(UNSEEN / scale))
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((tree.arrays(), keys.view(np.uint64), known_counts))
+    shared = spark.sparkContext.broadcast((_frequent(words, least), _frequent(tree, least), KeyFilter(tree)))
 
-    # A row per document with what the broadcast tables tell, and one per document and other word.
+    # A row per document with what the broadcast tables tell, and one per document and other key.
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, *known = shared.value
-        tree, known = SuffixTree.of_arrays(*arrays), Lookup(*known)
+        known, frequent, in_tree = shared.value
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for block in word_blocks(batch.column(1), fold_case=True):
                 symbols, first = tokens(block)
-                count = known(symbols)
-                rare = count == 0
-                base = np.where(rare, 1.0, (count + UNSEEN) / scale)
-                numbers = tree.symbols(symbols)
-                # How much likelier the context makes each token; words without a symbol share one.
-                odds = np.ones(len(symbols))
-                for state in tree.states(numbers, first, depth):
-                    at = np.flatnonzero(state >= 0)
-                    odds[at] = (tree.branches(state[at] * tree.size + numbers[at]) / tree.usual[numbers[at]]
-                                + tree.backoff[state[at]] * odds[at])
-                sums = [np.add.reduceat(x, first[:-1]) for x in (np.log10(base), np.log10(base * odds), (~rare).astype(np.int64))]
-                owner = rows[block.row + np.repeat(np.arange(block.texts), np.diff(first))[rare]]
                 own = rows[block.row:block.row + block.texts]
-                n, m = len(own), len(owner)
-                yield pa.record_batch([np.concatenate([own, owner]),
-                                       np.concatenate([own, symbols[rare].view(np.int64)]),
-                                       np.repeat([False, True], [n, m]),
-                                       np.concatenate([np.diff(first), np.zeros(m, np.int64)]),
-                                       np.concatenate([sums[2], np.zeros(m, np.int64)]),
-                                       np.concatenate([sums[0], np.zeros(m)]), np.concatenate([sums[1], np.zeros(m)])],
-                                      names=["row", "word", "rare", "n_tokens", "n_known", "base", "score"])
+                owner = np.repeat(np.arange(block.texts), np.diff(first))
+                at = np.flatnonzero(symbols != START)
+                value = known(symbols[at])
+                others = [(owner[at[value == 0]], symbols[at[value == 0]])]
+                n_tokens = np.diff(first) - 1
+                n_known = np.bincount(owner[at], value != 0, block.texts).astype(np.int64)
+                base = np.bincount(owner[at], value, block.texts) + n_tokens * unseen
+                gained = np.zeros(block.texts)
+                for at, context, tail in islice(runs(symbols, first), longest):
+                    inside = np.flatnonzero(in_tree(~context))
+                    for keys in (~context[inside], run_key(context[inside], tail[inside])):
+                        possible = in_tree(keys)
+                        keys, texts = keys[possible], owner[at[inside[possible]]]
+                        value = frequent(keys)
+                        gained += np.bincount(texts, value, block.texts)
+                        others.append((texts[value == 0], keys[value == 0]))
+                owners, keys = (np.concatenate(x) for x in zip(*others))
+                m = len(keys)
+                yield pa.record_batch([np.concatenate([own, own[owners]]), np.concatenate([own, keys.view(np.int64)]),
+                                       np.repeat([False, True], [len(own), m]),
+                                       *(np.concatenate([x, np.zeros(m, x.dtype)]) for x in (n_tokens, n_known, base, gained))],
+                                      names=["row", "key", "other", "n_tokens", "n_known", "base", "gained"])
 
     parts = docs.select("row", "text").mapInArrow(
-        score, "row long, word long, rare boolean, n_tokens long, n_known long, base double, score double")
-    rare_counts = counts.where(F.col("count") < max(1, KNOWN_SHARE * total)).withColumnRenamed("key", "word")
-    alone = F.when(F.col("rare"), F.log10((F.coalesce("count", F.lit(0)) + UNSEEN) / F.lit(float(scale)))).otherwise(0.0)
-    scores = (parts.join(rare_counts, "word", "left").groupBy("row").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("rare") & F.col("count").isNotNull(), 1).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + alone).alias("base_score"), F.sum(F.col("score") + alone).alias("score")))
+        score, "row long, key long, other boolean, n_tokens long, n_known long, base double, gained double")
+    rare = (words.withColumn("word", F.lit(True)).unionAll(tree.withColumn("word", F.lit(False)))
+            .where(F.col("count") < least).drop("count"))
+    of_word, of_tree = F.col("other") & F.col("word"), F.col("other") & ~F.col("word")
+    scores = (parts.join(rare, "key", "left").groupBy("row").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(of_word, 1).otherwise(0)).alias("n_known"),
+        F.sum(F.col("base") + F.when(of_word, F.col("value")).otherwise(0.0)).alias("base_score"),
+        F.sum(F.col("gained") + F.when(of_tree, F.col("value")).otherwise(0.0)).alias("gained")))
     return (docs.select("row", "id").join(scores, "row")
             .select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), "n_tokens", "n_known",
-                    F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
+                    F.lit(total).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + F.col("gained")).alias("score")))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

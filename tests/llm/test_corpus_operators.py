@@ -7,7 +7,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ import corpus_pipeline
 from marquee.llm import (
     conversations, decontamination, fertility, fixity, kneser_ney, mixing, personal_data, similarity, suffix_tree, token_counts,
 )
+from marquee.llm.words import word_blocks
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = ["the", "of", "Sea", "river", "était", "Straße", "naïve", "x1", "42", "日本", "and", "stone", "cloud", "iron"]
@@ -83,17 +87,43 @@ def test_suffix_tree_scores(docs, no_docs):
     assert suffix_tree.score_texts(no_docs).isEmpty()
 
 
+def _tree(texts):
+    counts = suffix_tree.count_words(texts)
+    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
+    scale = total + suffix_tree.UNSEEN * (distinct + 1)
+    tree, longest = suffix_tree.grow_tree(texts, counts, total, scale)
+    usual = {r.key: (r["count"] + suffix_tree.UNSEEN) / scale for r in counts.collect()}
+    usual[7] = suffix_tree.UNSEEN / scale  # any unseen word
+    return usual, {r.key: r.value for r in tree.collect()}, longest
+
+
 def test_suffix_tree_probabilities_sum_to_one(spark):
-    texts = spark.createDataFrame([("the sea of stone",), ("of the sea and the river",), ("iron",)] * 50, "text string")
-    symbols = texts.select(F.explode(F.split("text", " "))).count() + 150
-    counts = suffix_tree._count(texts, lambda: lambda block: suffix_tree.tokens(block)[0], "word-counts")
-    scale = symbols + suffix_tree.UNSEEN * (counts.count() + 1)
-    tree = suffix_tree.grow_tree(texts, counts, symbols, scale)
-    assert sum(tree.usual) == pytest.approx(1) and len(tree.children.keys) > 3
-    left = dict(enumerate(tree.backoff))
-    for key, share in zip(tree.branches.keys, tree.branches.values):
-        left[key // tree.size] += share
-    assert all(total == pytest.approx(1) for total in left.values())
+    lines = ["the sea of stone", "of the sea and the river", "iron"]
+    usual, tree, longest = _tree(spark.createDataFrame([(x,) for x in lines] * 50, "text string"))
+    assert sum(usual.values()) == pytest.approx(1) and len(tree) > 6 and longest > 0
+    for line in lines:
+        block = next(word_blocks(pa.array([line]), fold_case=True))
+        symbols, _ = suffix_tree.tokens(block)
+        for end in range(1, len(symbols)):
+            total = 0
+            for word, p in usual.items():
+                text = np.append(symbols[:end], np.array([word], np.int64).view(np.uint64))
+                for at, context, tail in islice(suffix_tree.runs(text, np.array([0, len(text)])), min(longest, end)):
+                    keys = np.array([~context[-1], suffix_tree.run_key(context[-1:], tail[-1:])[0]]).view(np.int64)
+                    p *= 10 ** sum(tree.get(int(k), 0) for k in keys)
+                total += p
+            assert total == pytest.approx(1)
+
+
+def test_suffix_tree_keeps_rare_and_long_contexts(spark):
+    rng = random.Random(3)
+    filler = [(" ".join(f"w{rng.randrange(300)}" for _ in range(1000)),) for _ in range(300)]
+    # The word after "and then" depends on the third last one. Each phrase is a tiny share of the words.
+    phrases = [(f"{a} and then {b}",) for a, b in (("amber", "falcon"), ("cobalt", "walrus")) for _ in range(12)]
+    _, tree, longest = _tree(spark.createDataFrame(filler + phrases, "text string"))
+    symbols, first = suffix_tree.tokens(next(word_blocks(pa.array(["amber and then falcon"]))))
+    _, context, tail = next(islice(suffix_tree.runs(symbols, first), 2, None))
+    assert longest >= 3 and tree[int(suffix_tree.run_key(context, tail).view(np.int64)[1])] > 0
 
 
 def test_quality_rules(docs, no_docs):
