@@ -29,7 +29,8 @@ MAX_REPEAT_PERCENT = 30
 BLOCK_BYTES = 4 << 20
 
 # A measure is out of band when it is further from its group's median than QUARTILE_RANGES
-# times the group's quartile range, and than the least width below.
+# times the group's quartile range, and than the least width below. Where junk lies on one side
+# only, the range is twice the distance to the quartile on the other, so junk doesn't widen it.
 QUARTILE_RANGES = 3.0
 LEAST_CHARS_BAND = 4.0      # code points per token, times the square root of the words
 LEAST_ENTROPY_BAND = 0.4    # bits
@@ -167,19 +168,19 @@ def quality_rules(docs: DataFrame, vocabulary_path: str, **columns: str) -> Data
         .withColumn("fallback_share", F.col("n_fallback") / F.nullif("n_tokens", F.lit(0)))
         .withColumn("length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))), "fertility")
 
-    def median_and_range(column):
-        q = F.percentile_approx(column, [0.25, 0.5, 0.75], 1000)
-        return F.struct(q[1].alias("median"), (q[2] - q[0]).alias("range"))
+    def median_and_range(column, clean_quartile):
+        q = F.percentile_approx(column, [0.5, clean_quartile], 1000)
+        return F.struct(q[0].alias("median"), (2 * F.abs(q[1] - q[0])).alias("range"))
 
     # Copies of a text count once, so that a large group of them doesn't narrow the bands.
     typical = (measures.where(~F.col("base_failed"))
                .select("lang", "length_class", "n_words", "chars_per_token", "fallback_share", "entropy").distinct())
-    by_language = typical.groupBy("lang").agg(median_and_range("chars_per_token").alias("chars"),
-                                              median_and_range("fallback_share").alias("fallback"))
+    by_language = typical.groupBy("lang").agg(F.struct(F.percentile_approx("chars_per_token", 0.5, 1000).alias("median")).alias("chars"),
+                                              median_and_range("fallback_share", 0.25).alias("fallback"))
     spread = (typical.join(by_language, typical.lang.eqNullSafe(by_language.lang)).drop(by_language.lang)
               .groupBy("lang").agg(F.percentile_approx(
                   F.abs(F.col("chars_per_token") - F.col("chars.median")) * F.sqrt("n_words"), 0.5, 1000).alias("deviation")))
-    by_length = typical.groupBy("lang", "length_class").agg(median_and_range("entropy").alias("usual_entropy"))
+    by_length = typical.groupBy("lang", "length_class").agg(median_and_range("entropy", 0.75).alias("usual_entropy"))
     bands = (by_length.join(by_language, by_length.lang.eqNullSafe(by_language.lang)).drop(by_language.lang))
     bands = (bands.join(spread, bands.lang.eqNullSafe(spread.lang)).drop(spread.lang)
              .withColumnsRenamed({"lang": "band_lang", "length_class": "band_class"}))

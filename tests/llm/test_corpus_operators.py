@@ -140,6 +140,17 @@ def test_quality_rules(docs, no_docs):
     assert fertility.quality_rules(no_docs, _path("piece_bpe_32k.model")).isEmpty()
 
 
+def test_quality_rules_with_much_junk(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choice(["ka", "lo", "mi", "ter", "son", "ing", "pre", "ve"]) for _ in range(3)) for _ in range(400)]
+    # Word lists made up for the test: few different words each, in 40% of the texts.
+    texts = [" ".join(rng.choices(words, k=200)) for _ in range(120)]
+    texts += [" ".join(rng.choices(["the", "sea", "stone", "river", "cloud", "iron", "and", "of"][:4 + i % 5], k=400)) for i in range(80)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = fertility.quality_rules(docs, _path("piece_bpe_32k.model")).where("kept").select("doc_id", "n_tokens", "entropy").collect()
+    assert len(rows) and not [r for r in rows if r.doc_id >= 120]
+
+
 def test_fixity_audit(spark):
     pages = spark.createDataFrame([(i, f"http://a.test/{i}", "é" * (i % 7) * 500) for i in range(300)] + [(None, None, None)],
                                   "page_id long, url string, html string")
