@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by format. They seed a
 bootstrapping extraction: the words around seeds form lexical patterns, a pattern is trusted as
 far as the identifier-like strings in it are known, and strings in trusted patterns become known
-in turn. After some rounds, every occurrence of a known string is reported, whatever its format.
+in turn. Once a round reveals nothing new, every occurrence of a known string is reported,
+whatever its format.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from marquee.llm.tables import read_table, written
 from marquee.llm.words import word_blocks
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 TRUST = 0.8
 CONTEXT_CHARS = 80
 
@@ -32,6 +32,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IDENTIFIER = re.compile(r"[^\s\"'(),;:!?<>\[\]{}|]*[0-9][^\s\"'(),;:!?<>\[\]{}|]*")
 IDENTIFIER_DIGITS = 6
+BORDER = r"\s\"'(),;:!?<>\[\]{}|"
+# Like phone and card numbers: digit groups joined by single spaces, dots, hyphens or brackets.
+DIGIT_GROUPS = re.compile(rf"(?<![^{BORDER}])\(?[0-9]++(?:(?:\)[ .-]?|[ .-]\(?|\()[0-9]++)+(?=[.-]*+(?:[{BORDER}]|$))")
+# Like e-mail addresses, with any name for the host.
+ADDRESS = re.compile(rf"(?<![^{BORDER}@])[^{BORDER}@]++@[^{BORDER}@]++")
 WORD = re.compile(r"\w+")
 
 SPAN = T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("start", T.IntegerType()),
@@ -91,16 +96,24 @@ def patterns_around(text: str, start: int, end: int) -> list[str]:
 
 
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
-    """Seeds, and other strings with several digits (of kind None), with their patterns."""
+    """Seeds, and other strings with several digits or an @ (of kind None), with their patterns."""
     found = [(k, a, b, text[a:b], patterns_around(text, a, b)) for k, a, b in spans]
     taken = np.zeros(len(text) + 1, bool)
     for _, a, b in spans:
         taken[a:b] = True
+    others = set()
     for m in IDENTIFIER.finditer(text):
         start, end = m.start(), m.start() + len(m[0].rstrip(".-"))
         if sum("0" <= c <= "9" for c in m[0]) >= IDENTIFIER_DIGITS and not taken[start:end].any():
-            found.append((None, start, end, text[start:end], patterns_around(text, start, end)))
-    return found
+            others.add((start, end))
+    rest, at = [], 0
+    for a, b in sorted((a, b) for _, a, b in spans):
+        rest += [text[at:a], "|" * (b - max(a, at))]
+        at = max(at, b)
+    rest = "".join([*rest, text[at:]])
+    others.update((m.start(), m.end()) for m in DIGIT_GROUPS.finditer(rest) if sum("0" <= c <= "9" for c in m[0]) >= IDENTIFIER_DIGITS)
+    others.update((m.start(), m.start() + len(m[0].rstrip(".-"))) for m in ADDRESS.finditer(rest))
+    return found + [(None, a, b, text[a:b], patterns_around(text, a, b)) for a, b in sorted(others)]
 
 
 def find_known_formats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -130,7 +143,7 @@ def find_known_formats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
     return docs.select(F.col(id_col).alias("id"), F.col(text_col)).mapInArrow(find, schema)
 
 
-def bootstrap(edges: DataFrame, rounds: int = ROUNDS, trust: float = TRUST) -> DataFrame:
+def bootstrap(edges: DataFrame, trust: float = TRUST) -> DataFrame:
     """Strings that trusted patterns reveal: instance and kind.
 
     edges: pattern, instance and kind (NULL unless the string has a known format). A pattern's
@@ -142,28 +155,30 @@ def bootstrap(edges: DataFrame, rounds: int = ROUNDS, trust: float = TRUST) -> D
     links = edges.select("pattern", "instance").distinct()
     sizes = links.groupBy("pattern").agg(F.count("*").alias("size"))
     unknown = links.join(seeds, "instance", "left_anti")
-    scores = seeds
-    for _ in range(rounds):
+    scores, before, now = seeds, None, (0, None)
+    # Higher scores can reveal more in a later round, so they have to settle too.
+    while now != before:
         trusted = (links.join(scores, "instance").groupBy("pattern", "kind").agg(F.sum("score").alias("total"))
                    .join(sizes, "pattern").withColumn("score", F.col("total") / (F.col("size") + 1)).where(F.col("score") >= trust))
         revealed = written(unknown.join(trusted, "pattern").groupBy("instance", "kind").agg(F.max("score").alias("score")), "revealed")
         scores = seeds.unionAll(revealed)
+        before, now = now, tuple(revealed.agg(F.count("*"), F.round(F.sum("score"), 3)).first())
     return revealed.groupBy("instance").agg(F.min_by("kind", F.struct(-F.col("score"), "kind")).alias("kind"))
 
 
-def find_personal_data(docs: DataFrame, *, rounds: int = ROUNDS, trust: float = TRUST, id_col: str = "doc_id",
+def find_personal_data(docs: DataFrame, *, trust: float = TRUST, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per document: its id, base and found, arrays of (kind, start, end).
 
     base: matches of known formats; found: identifiers that only their contexts reveal, which
-    never overlap base ones. Kinds are indexes of KINDS; positions count code points, the end
+    never overlap base ones, but may overlap each other. Kinds are indexes of KINDS; positions count code points, the end
     excluded. Both are sorted by kind and start. NULL and empty texts hold nothing; repeated
     rows each give a row.
     """
     # Stored row numbers tell repeated documents apart.
     rows = written(find_known_formats(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "personal-data")
     each = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    known = bootstrap(each.select(F.explode("patterns").alias("pattern"), "instance", "kind"), rounds, trust)
+    known = bootstrap(each.select(F.explode("patterns").alias("pattern"), "instance", "kind"), trust)
     found = (each.where("kind is null").drop("kind").join(known, "instance")
              .groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("found")))
     return (rows.join(found, rows.row == found._row, "left")

@@ -235,6 +235,24 @@ def test_personal_data_by_context(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).isEmpty()
 
 
+def test_personal_data_in_groups_and_without_digits(spark):
+    # Invented addresses and phone numbers.
+    rows = [(i, f"please write to user{i}@mail.example.org today, or call me on +1 555 010 {1000 + i} now") for i in range(30)]
+    rows += [(100, "please write to anna@intranet today"), (101, "or call me on 555 123 4567 now"), (102, "or call me on (555) 123-4568.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert texts[100] == "please write to <email> today"
+    assert texts[101] == "or call me on <phone> now" and texts[102] == "or call me on <phone>."
+
+
+def test_personal_data_rounds_go_on(spark):
+    # A pattern is trusted only once the one before it has revealed its string.
+    edges = [("p0", "x0", None)] + [(f"p{k}", f"x{j}", None) for k in range(1, 7) for j in (k - 1, k)]
+    edges += [(f"p{k}", f"seed{i}", 0) for k in range(7) for i in range(11 if k else 20)]
+    known = personal_data.bootstrap(spark.createDataFrame(edges, "pattern string, instance string, kind int")).collect()
+    assert {r.instance for r in known} == {f"x{k}" for k in range(7)}
+
+
 def test_token_counts(docs, no_docs):
     from tokenizers import Tokenizer
 
