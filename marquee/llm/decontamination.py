@@ -50,11 +50,11 @@ def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def find_phrases(docs: DataFrame, phrases: DataFrame, slack: int = SLACK) -> DataFrame:
     """Where phrases may begin: doc, phrase, start and shift.
 
-    docs: doc and terms, the ids of its words in lower case. phrases: phrase, without repeats.
+    docs: doc and terms, the ids of its words. phrases: phrase, without repeats. Both have A-Z in lower case.
     shift is 0 where the phrase's two rarest words stand at the right distance, and otherwise
     tells by how many words, at most slack, they miss it.
     """
-    split = phrases.select("phrase", F.posexplode(term_ids(F.split(F.lower("phrase"), " "))).alias("offset", "term"))
+    split = phrases.select("phrase", F.posexplode(term_ids(F.split("phrase", " "))).alias("offset", "term"))
     wanted = written(split.select("term").distinct(), "terms")
     frequency = docs.select(F.explode("terms").alias("term")).join(wanted, "term", "left_semi").groupBy("term").count()
     ranked = (split.join(frequency, "term", "left")
@@ -88,9 +88,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, *, width: int
     Repeated documents each give a row.
     """
     key = F.xxhash64(id_col, text_col).alias("doc")
-    # Lower-casing every letter is much faster than A-Z alone, and only adds places to compare.
     documents = written(docs.select(F.col(id_col).alias("id"), key,
-                                    term_ids(split_words(F.lower(F.col(text_col)))).alias("terms")), "words")
+                                    term_ids(text_words(F.col(text_col))).alias("terms")), "words")
     windows = written(item_windows(benchmark, width), "windows")
     found = written(find_phrases(documents.select("doc", "terms"), windows.select("phrase").distinct(), slack), "places")
 

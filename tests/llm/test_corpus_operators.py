@@ -178,6 +178,13 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert not decontamination.contaminated_documents(docs, benchmark.limit(0)).where("contaminated").count()
 
 
+def test_benchmark_passages_in_greek_capitals(spark):
+    # The lower case of a capital sigma depends on what follows the word.
+    docs = spark.createDataFrame([(1, "ΕΛΛΑΣ:ΝΕΑ")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "ΕΛΛΑΣ ΝΕΑ")], "item_id long, text string")
+    assert decontamination.contaminated_documents(docs, benchmark).first().n_hit == 2
+
+
 def test_source_mix(docs, no_docs):
     weights = mixing.rotating_weights(docs)
     rows = mixing.mix_sources(docs, weights).collect()
