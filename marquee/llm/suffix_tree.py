@@ -24,7 +24,7 @@ from marquee.llm.tables import read_table, written
 from marquee.llm.words import Block, Lookup, mix, word_blocks
 
 DEPTH = 4               # words of the longest context
-LEAST_COUNT = 3         # occurrences of a context with its next word
+LEAST_COUNT = 2         # occurrences of a context with its next word
 KNOWN_SHARE = 2e-7      # of all training words: what is more frequent is broadcast
 DISCOUNT = 0.75
 UNSEEN = 0.5
