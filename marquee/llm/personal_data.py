@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +30,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IDENTIFIER = re.compile(r"[^\s\"'(),;:!?<>\[\]{}|]*[0-9][^\s\"'(),;:!?<>\[\]{}|]*")
-IDENTIFIER_DIGITS = 6
 BORDER = r"\s\"'(),;:!?<>\[\]{}|"
+# Tried only where a word begins, so that a long word without digits is read once.
+IDENTIFIER = re.compile(rf"(?<![^{BORDER}])[^{BORDER}]*[0-9][^{BORDER}]*+")
+IDENTIFIER_DIGITS = 6
 # Like phone and card numbers: digit groups joined by single spaces, dots, hyphens or brackets.
 DIGIT_GROUPS = re.compile(rf"(?<![^{BORDER}])\(?[0-9]++(?:(?:\)[ .-]?|[ .-]\(?|\()[0-9]++)+(?=[.-]*+(?:[{BORDER}]|$))")
 # Like e-mail addresses, with any name for the host.
@@ -186,7 +187,7 @@ def find_personal_data(docs: DataFrame, *, trust: float = TRUST, id_col: str = "
                     F.coalesce("found", F.array().cast(rows.schema["spans"].dataType)).alias("found")))
 
 
-def _written_out(spans) -> F.Column:
+def _written_out(spans) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
@@ -220,7 +221,10 @@ def redact(docs: DataFrame, **settings) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by format, and all spans."""
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    def of_kind(k: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+
+    counts = [of_kind(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return (find_personal_data(read_table(spark, data_dir, "documents"))
             .select("doc_id", *counts, F.sha2(_written_out("base"), 256).alias("base_sha256"),
                     _written_out(F.array_sort(F.concat("base", "found"))).alias("spans")))
