@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -230,6 +231,42 @@ def test_personal_data_by_format():
     assert found == [("email", "a.b@c.example.org"), ("ip", "10.0.0.1"), ("card", "4111 1111-1111 1111"), ("phone", "+1 (555) 010-9999")]
 
 
+def _plain_spans(text):
+    """Known formats by one pattern each; matches that fail their rule are left out."""
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match)
+
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+    return [(kind, *m.span()) for kind, pattern, holds in rules for m in re.finditer(pattern, text) if holds(m[0])]
+
+
+def test_document_personal_data(spark, tmp_path):
+    # Invented contact details, mixed with text that only looks like them.
+    rng = random.Random(8)
+    parts = ["a.b@c.example.org", "x@y", "@@", "10.0.0.1", "10.0.0.256", "1.2.3.4.5.6.7.8", "4111 1111-1111 1111", "4111111111111112",
+             "+1 (555) 010-9999", "+44 20.7946.0958", "+1", "word", "é日", ".", "-", "7", "  ", "\n"]
+    texts = [None, "", *("".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(1, 12))) for _ in range(300))]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in personal_data.document_personal_data(spark, str(tmp_path)).collect():
+        spans = _plain_spans(texts[r.doc_id] or "")
+        written = [":".join(map(str, s)) for s in spans]
+        kinds = Counter(kind for kind, _, _ in spans)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(kinds[k] for k in personal_data.KINDS), texts[r.doc_id]
+        assert r.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest() and set(written) <= {*r.spans.split(",")}
+
+
+def test_long_words_without_digits_are_read_once():
+    began = time.perf_counter()
+    assert personal_data.mentions("x" * 1_000_000, []) == []
+    assert time.perf_counter() - began < 2
+
+
 def test_personal_data_by_context(spark, no_docs):
     # Invented addresses and an account number in the same kind of sentence.
     rows = [(i, f"please contact me at user{i}@mail.example.org today") for i in range(20)]
