@@ -12,9 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import clean, ingest
+from marquee.operators import clean, drift, ingest
 from marquee.plans import bronze as bronze_plans
-from marquee.plans import daily, publish
+from marquee.plans import corrections, daily, publish
 from marquee.session import new_work_dir, use_utc
 from marquee.sources import landed
 from marquee.sources.tables import read_table, table_path
@@ -166,3 +166,15 @@ def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, payloads, aliases = _daily_inputs(spark, data_dir)
     return daily.replay_daily_runs(spark, store, pages, payloads, aliases, f"{work}/extracts",
                                    REPLAY_FIRST, REPLAY_LAST)
+
+
+def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types of each run day's detail responses, and which are new."""
+    return drift.payload_drift(_read(spark, data_dir, "detail_payloads"))
+
+
+def reconcile_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw table with merged ids replaced and deleted movies taken out; list those ids."""
+    work = new_work_dir(spark, "reconcile")
+    return corrections.reconcile_source_ids(
+        spark, _read(spark, data_dir, "movies_raw"), _read(spark, data_dir, "detail_payloads"), f"{work}/movies_raw", f"{work}/quarantine")

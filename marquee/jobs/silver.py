@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import (
-    clean, companies, dashboard, forecast, history, monitor, reports, scenarios, workbook,
+    clean, combinations, companies, dashboard, forecast, history, listings, monitor, reports, scenarios, versions,
+    workbook,
 )
+from marquee.plans import stored_silver
 from marquee.plans.views import BRIDGE_VIEW, SCORECARD_VIEW, SILVER_VIEW
-from marquee.session import use_utc
+from marquee.session import new_work_dir, use_utc
 from marquee.sources.tables import read_table
 
 
@@ -333,3 +337,38 @@ def popularity_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_heatmap_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release heatmap as a month-by-weekday grid of mean ROI."""
     return dashboard.release_heatmap_grid(silver(spark, data_dir))
+
+
+def double_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of movie ids with nearly the same title and release date."""
+    return listings.double_listings(raw_movies(spark, data_dir))
+
+
+def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names that the alias table should fold into a studio it knows or a bigger one."""
+    return companies.suggest_aliases(silver(spark, data_dir), read_table(spark, data_dir, "company_aliases"))
+
+
+def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every silver movie with the time it was valid."""
+    return versions.movie_history(raw_movies(spark, data_dir))
+
+
+def update_silver(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Store silver as of the day before, update it with the day's load, and return what changed."""
+    raw = raw_movies(spark, data_dir)
+    work = new_work_dir(spark, "update-silver")
+    before = stored_silver.loaded_until(raw, day, including=False)
+    stored_silver.store_silver(clean.clean_movies(before), f"{work}/silver")
+    loaded = raw.where(history.load_day() == day.isoformat())
+    return stored_silver.update_silver(spark, f"{work}/silver", loaded, f"{work}/changes")
+
+
+def unusual_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded on each day against what is usual for its weekday."""
+    return monitor.unusual_load_days(raw_movies(spark, data_dir))
+
+
+def genre_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres that movies combine, how that compares with chance, and their mean ROI."""
+    return combinations.genre_combinations(silver(spark, data_dir))

@@ -84,8 +84,9 @@ def best_record(raw: DataFrame) -> DataFrame:
     return keep_best(raw, silver_rank_key())
 
 
-def conform_types(df: DataFrame) -> DataFrame:
-    """Typed release date, money defaults, list placeholders and the adult flag as text."""
+def conform_types(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed release date, money defaults, list placeholders and the adult flag as text.
+    ``keep`` names further columns to leave as they are."""
     return df.select(
         "id", "title",
         C.strict_date(F.col("release_date")).alias("release_date"),
@@ -96,7 +97,7 @@ def conform_types(df: DataFrame) -> DataFrame:
         F.coalesce("production_companies", F.lit(C.UNKNOWN)).alias("production_companies"),
         F.coalesce("production_countries", F.lit(C.UNKNOWN)).alias("production_countries"),
         F.when(F.col("adult"), "true").otherwise("false").alias("is_adult_content"),
-        "vote_average", "vote_count",
+        "vote_average", "vote_count", *keep,
     )
 
 
@@ -111,12 +112,12 @@ def with_language_name(df: DataFrame) -> DataFrame:
     return df.withColumn("language_name", C.language_name(F.col("original_language")))
 
 
-def to_silver_columns(best: DataFrame) -> DataFrame:
-    """Derive the 17 silver columns from chosen raw rows."""
-    return (best.transform(conform_types)
+def to_silver_columns(best: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Derive the 17 silver columns from chosen raw rows; ``keep`` names columns to add."""
+    return (best.transform(conform_types, keep)
             .transform(with_financials)
             .transform(with_language_name)
-            .select(*schemas.SILVER_COLUMNS))
+            .select(*schemas.SILVER_COLUMNS, *keep))
 
 
 def clean_movies(raw: DataFrame) -> DataFrame:
@@ -171,8 +172,7 @@ def _order_sql(total: str, tie_break: list[str]) -> str:
     return ", ".join(f"{part} DESC NULLS LAST" for part in parts)
 
 
-SILVER_SQL = f"""
-SELECT id, title,
+SILVER_COLUMNS_SQL = f"""id, title,
        CASE WHEN regexp_matches(release_date, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
             THEN TRY_CAST(release_date AS DATE) END AS release_date,
        coalesce(budget, 0) AS budget,
@@ -186,7 +186,10 @@ SELECT id, title,
        coalesce(production_countries, 'Unknown') AS production_countries,
        CASE WHEN adult THEN 'true' ELSE 'false' END AS is_adult_content,
        vote_average, vote_count,
-       {C.language_name_sql("original_language")} AS language_name
+       {C.language_name_sql("original_language")} AS language_name"""
+
+SILVER_SQL = f"""
+SELECT {SILVER_COLUMNS_SQL}
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY id

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
@@ -112,6 +112,30 @@ def top_companies(m: DataFrame, min_share: float = 0.01) -> DataFrame:
             .orderBy(F.col("approx_credits").desc(), "company_name"))
 
 
+def unusual_load_days(raw: DataFrame, spreads: float = 5.0) -> DataFrame:
+    """One row per calendar day from the first to the last load: load_day, loaded_rows, usual_rows,
+    spread and verdict ('high', 'low' or 'usual').
+
+    usual_rows is the median over all days with the same weekday, and spread the median distance
+    from it, so a few odd days don't move the baseline they are judged by. A day is unusual if it
+    is more than ``spreads`` times the spread away. Days without rows count as 0; rows without a
+    readable load time are left out.
+    """
+    counts = (raw.select(C.parse_utc(F.col("ingested_at")).cast("date").alias("load_day")).where(F.col("load_day").isNotNull())
+              .groupBy("load_day").agg(F.count(F.lit(1)).alias("rows")))
+    calendar = counts.agg(F.min("load_day").alias("first"), F.max("load_day").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("load_day"))
+    # From here on there is one row per day of the calendar.
+    same_weekday = Window.partitionBy(F.weekday("load_day"))
+    days = (calendar.join(counts, "load_day", "left")
+            .select("load_day", F.coalesce("rows", F.lit(0)).alias("loaded_rows"))
+            .withColumn("usual_rows", F.median("loaded_rows").over(same_weekday)))
+    distance = F.col("loaded_rows") - F.col("usual_rows")
+    return (days.withColumn("spread", F.median(F.abs(distance)).over(same_weekday))
+            .withColumn("verdict", F.when(F.abs(distance) <= spreads * F.col("spread"), "usual")
+                        .when(distance > 0, "high").otherwise("low")))
+
+
 # Reference SQL (DuckDB dialect) for the scorecard at the default ``as_of``.
 _START, _END = local_day_bounds(DEFAULT_AS_OF)
 _LOADED = (
@@ -127,3 +151,24 @@ SELECT (SELECT count(DISTINCT id) FROM silver) AS total_movies_tracked,
        coalesce((SELECT language_name FROM silver WHERE {_LOADED} AND roi IS NOT NULL
                  ORDER BY roi DESC, id ASC LIMIT 1), '{NO_INGEST}') AS top_roi_language_today
 """)
+
+UNUSUAL_LOAD_DAYS_SQL = """
+WITH counts AS (
+    SELECT CAST(t AS DATE) AS load_day, count(*) AS n
+    FROM (SELECT TRY_CAST(ingested_at AS TIMESTAMP) AS t FROM movies_raw
+          WHERE regexp_full_match(ingested_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?'))
+    WHERE t IS NOT NULL GROUP BY 1
+), days AS (
+    SELECT CAST(d AS DATE) AS load_day, coalesce(n, 0) AS loaded_rows, dayofweek(d) AS weekday
+    FROM (SELECT unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY)) AS d FROM counts)
+    LEFT JOIN counts ON load_day = d
+), usual AS (
+    SELECT weekday, median(loaded_rows) AS usual_rows FROM days GROUP BY weekday
+), spreads AS (
+    SELECT weekday, median(abs(loaded_rows - usual_rows)) AS spread FROM days JOIN usual USING (weekday) GROUP BY weekday
+)
+SELECT load_day, loaded_rows, usual_rows, spread,
+       CASE WHEN loaded_rows - usual_rows > 5 * spread THEN 'high'
+            WHEN usual_rows - loaded_rows > 5 * spread THEN 'low' ELSE 'usual' END AS verdict
+FROM days JOIN usual USING (weekday) JOIN spreads USING (weekday)
+"""
