@@ -31,9 +31,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def landed_pattern(data_dir: str, name: str) -> str:
-    """Glob matching every landed file of a table in a landing folder (``<name>*.parquet``),
-    the path a file stream watches for new arrivals."""
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+    """The path of a landed table for a file stream: the same file or folder as
+    :func:`table_path`, as a glob, since a stream doesn't take the path of a single file."""
+    return f"{data_dir.rstrip('/')}/{name}.{{parquet}}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,7 +9,8 @@ which Spark combines map-side.
 
 :meth:`ChangeLog.fold` writes the current table as a base next to the log, so later reads
 start from the base and only the batches after it; the base becomes visible only once its
-write is complete.
+write is complete. A running query folds its log every :data:`FOLD_EVERY` batches and then
+removes what it had written before the previous fold, which no new reader uses.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "_batch_id"
+FOLD_EVERY = 100
 _NUMBERED = re.compile(r"(batch|base)=(\d+)$")
 
 
@@ -31,13 +33,27 @@ class ChangeLog:
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
+        self._written: list[str] = []  # by this object since the last fold
+        self._folded: list[str] = []
         self._stored = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Record one micro-batch of changed keys (idempotent per batch id)."""
+        folder = f"{self.root}/batch={batch_id:012d}"
         (df.select(*self.schema.fieldNames())
          .withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}"))
+         .write.mode("overwrite").parquet(folder))
+        self._written.append(folder)
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            self._tidy()
+
+    def _tidy(self) -> None:
+        """Fold the log, and remove what this object wrote before its previous fold."""
+        last = self.fold()
+        jvm = self.spark.sparkContext._jvm
+        for folder in map(jvm.org.apache.hadoop.fs.Path, self._folded):
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._folded, self._written = self._written, [f"{self.root}/base={last:012d}"]
 
     def _listing(self, kind: str, complete: bool) -> dict[int, str]:
         jvm = self.spark.sparkContext._jvm

@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +36,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 FLATTENED = T.StructType([T.StructField("fetch_id", T.LongType())] + schemas.MOVIES_RAW.fields)
 ROW = "_row"
+TOTAL = "_total"
 DAILY_COUNTS = T.StructType([
     T.StructField("local_day", T.DateType()),
     T.StructField("id", T.LongType()),
@@ -92,14 +93,14 @@ def flatten_details_stream(spark: SparkSession, payloads_path: str, log_root: st
     ``fetch_id``) and appended to ``raw``, both keyed by micro-batch id.
     """
     payloads = read_landed(spark, payloads_path, schemas.DETAIL_PAYLOADS, max_files_per_trigger)
-    usable = payloads.filter((F.col("http_status") == 200)
-                             & landed.is_complete_object(F.col("body")))
+    # Flattened first, so that no response body is shuffled.
+    rows = landed.flatten_fetches(landed.usable_fetches(payloads))
     if redelivery_window:
-        usable = (usable.withWatermark("fetched_at", redelivery_window)
-                  .dropDuplicatesWithinWatermark(["fetch_id"]))
+        rows = (rows.withWatermark("fetched_at", redelivery_window)
+                .dropDuplicatesWithinWatermark(["fetch_id"]))
     else:
-        usable = usable.dropDuplicates(["fetch_id"])
-    rows = landed.flatten_fetches(usable).select(*FLATTENED.fieldNames())
+        rows = rows.dropDuplicates(["fetch_id"])
+    rows = rows.select(*FLATTENED.fieldNames())
     log = ChangeLog(spark, log_root, FLATTENED, ["fetch_id"])
     # Batch keys name the query by its checkpoint, so they stay the same across restarts
     # of this query and differ from any other stream appending to the same table.
@@ -124,25 +125,24 @@ def flattened_log(spark: SparkSession, log_root: str) -> DataFrame:
 
 # -- keep the best observation per movie --------------------------------------------------
 
-def _best_row_stream(raw: DataFrame, rank_key) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in schemas.RAW_COLUMNS if c != "id"])
-    return (raw.groupBy("id")
-            .agg(F.max_by(row, F.struct(*rank_key)).alias(ROW)))
+def _best_row_stream(raw: DataFrame, total: Column, best_row: T.StructType) -> DataFrame:
+    """Per id, the largest row when compared column by column: by total, load time and ties.
 
-
-BEST_ROW = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField(ROW, T.StructType([f for f in schemas.MOVIES_RAW.fields if f.name != "id"])),
-])
+    The columns compared are all that the result needs, so state holds them once.
+    """
+    names = [f.name for f in best_row[ROW].dataType if f.name != TOTAL]
+    return raw.groupBy("id").agg(F.max(F.struct(total.alias(TOTAL), *names)).alias(ROW))
 
 
-def _best_log(spark: SparkSession, root: str) -> ChangeLog:
-    return ChangeLog(spark, root, BEST_ROW, ["id"])
+def _best_row(tie_break: list[str]) -> T.StructType:
+    """An id and its best row: the columns of a ranking in their order."""
+    fields = [schemas.MOVIES_RAW[c] for c in ("ingested_at", *tie_break)]
+    return T.StructType([T.StructField("id", T.LongType()),
+                         T.StructField(ROW, T.StructType([T.StructField(TOTAL, T.LongType()), *fields]))])
 
 
-def _unpack(best: DataFrame) -> DataFrame:
-    return best.select("id", *[F.col(ROW)[c].alias(c) for c in schemas.RAW_COLUMNS
-                               if c != "id"]).select(*schemas.RAW_COLUMNS)
+BEST_ROW = _best_row(clean.COMPACTION_TIE_BREAK)
+BEST_SILVER_ROW = _best_row(clean.SILVER_TIE_BREAK)
 
 
 def compact_bronze_stream(spark: SparkSession, raw_path: str, state_root: str,
@@ -155,13 +155,14 @@ def compact_bronze_stream(spark: SparkSession, raw_path: str, state_root: str,
     hot movie costs one state update per partition). Changed rows go to a change log.
     """
     raw = read_landed(spark, raw_path, schemas.MOVIES_RAW, max_files_per_trigger)
-    best = _best_row_stream(raw, clean.compaction_rank_key())
-    log = _best_log(spark, state_root)
+    best = _best_row_stream(raw, clean.compaction_total(), BEST_ROW)
+    log = ChangeLog(spark, state_root, BEST_ROW, ["id"])
     return _start(best, log.write_batch, checkpoint, "update", trigger, "compact_bronze")
 
 
 def compacted_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return _unpack(_best_log(spark, state_root).current())
+    best = ChangeLog(spark, state_root, BEST_ROW, ["id"]).current()
+    return best.select("id", f"{ROW}.*").select(*schemas.RAW_COLUMNS)
 
 
 def clean_movies_stream(spark: SparkSession, raw_path: str, state_root: str,
@@ -169,13 +170,14 @@ def clean_movies_stream(spark: SparkSession, raw_path: str, state_root: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain silver's choice per movie (valid rows only) as raw rows stream in."""
     raw = read_landed(spark, raw_path, schemas.MOVIES_RAW, max_files_per_trigger)
-    best = _best_row_stream(clean.valid_rows(raw), clean.silver_rank_key())
-    log = _best_log(spark, state_root)
+    best = _best_row_stream(clean.valid_rows(raw), clean.silver_total(), BEST_SILVER_ROW)
+    log = ChangeLog(spark, state_root, BEST_SILVER_ROW, ["id"])
     return _start(best, log.write_batch, checkpoint, "update", trigger, "clean_movies")
 
 
 def silver_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return clean.to_silver_columns(_unpack(_best_log(spark, state_root).current()))
+    best = ChangeLog(spark, state_root, BEST_SILVER_ROW, ["id"]).current()
+    return clean.to_silver_columns(best.select("id", f"{ROW}.*"))
 
 
 # -- load monitor ------------------------------------------------------------------------

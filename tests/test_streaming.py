@@ -7,12 +7,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import types as T
 
 from marquee.jobs import streams as jobs
 from marquee.operators import clean
 from marquee.plans import bronze as bronze_plans
 from marquee.sources import landed
 from marquee.sources.tables import read_table
+from marquee.streaming import changelog
 from marquee.streaming import ingest as streams
 from marquee.streaming.changelog import ChangeLog
 
@@ -112,6 +114,32 @@ def test_flatten_stream_adds_each_fetch_once(spark, data_root):
     assert raw.read().count() == before + want.count()
 
 
+def test_logs_stay_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 3)
+    log = ChangeLog(spark, str(tmp_path), T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())]), ["k"])
+    for n in range(14):
+        log.write_batch(spark.createDataFrame([(n % 5, n), (None, n)], "k long, v long"), n)
+        assert len(os.listdir(tmp_path)) <= 9
+    assert {(r.k, r.v) for r in log.current().collect()} == {(None, 13), *((n % 5, n) for n in range(9, 14))}
+
+
+def test_state_holds_a_row_once(spark, data_root):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "movies_raw")
+    best = streams._best_row_stream(raw, clean.compaction_total(), streams.BEST_ROW)
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" not in plan and best.schema == streams.BEST_ROW
+
+
+@pytest.mark.parametrize("job,name,batch", [
+    (jobs.stream_flatten_details, "detail_payloads", landed.flatten_details), (jobs.stream_clean_movies, "movies_raw", clean.clean_movies)])
+def test_a_second_landed_file_counts_in_streams_and_batch_jobs(spark, data_root, tmp_path, job, name, batch):
+    for source in ("movies_raw", "detail_payloads"):
+        table = read_table(spark, os.path.join(data_root, "sf0.001"), source)
+        for half in table.randomSplit([0.5, 0.5], seed=3):
+            half.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{source}.parquet"))
+    assert normalise(job(spark, str(tmp_path)).collect()) == normalise(batch(read_table(spark, str(tmp_path), name)).collect())
+
+
 def test_load_counts_stream_survives_restart(spark, data_root):
     from pyspark.sql import functions as F
 
