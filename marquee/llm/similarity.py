@@ -69,34 +69,36 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, set long, size long, {', '.join(f'{b} long' for b in BITS)}, wide array<long>, token long, count long"
 
+    names = ["id", "set", "size", *BITS, "wide", "token", "count"]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, bits, wide, all_shingles = [], [], [], [], []
+            held = []
             for block in word_blocks(batch.column(1), fold_case=True):
-                for s in shingle_sets(block):
+                shingles = list(shingle_sets(block))
+                bits, wide = [], []
+                for s in shingles:
                     flags = np.zeros(WIDE_BITS, bool)
                     flags[s % np.uint64(WIDE_BITS)] = True
-                    sizes.append(len(s))
-                    ids.append(set_id(s))
                     # The narrow bitmap is the wide one folded.
                     bits.append(np.packbits(flags.reshape(-1, 64 * BIT_COLUMNS).any(axis=0)).view(np.int64))
                     wide.append(np.packbits(flags).view(np.int64) if len(s) > WIDE_FROM else None)
-                    all_shingles.append(s)
-            if not sizes:
+                ids, nothing = np.array([set_id(s) for s in shingles], np.uint64), pa.nulls(block.texts, pa.int64())
+                yield pa.record_batch([batch.column(0).slice(block.row, block.texts), ids.view(np.int64), np.array([len(s) for s in shingles]),
+                                       *np.array(bits).T, pa.array(wide, pa.list_(pa.int64())), nothing, nothing], names=names)
+                held.append(np.concatenate(shingles))
+            if not held:
                 continue
-            ordered = np.sort(np.concatenate(all_shingles))
+            ordered = np.concatenate(held)
+            held.clear()
+            ordered.sort()
             starts = np.flatnonzero(np.insert(ordered[1:] != ordered[:-1], 0, True)) if len(ordered) else np.zeros(0, int)
             counts = np.diff(np.append(starts, len(ordered)))
             often = counts >= LOCAL_REPEATS
-            n, m = len(sizes), int(often.sum())
-            columns = [np.array(ids, np.uint64).view(np.int64), np.array(sizes), *np.array(bits).T]
-            yield pa.record_batch(
-                [pa.concat_arrays([batch.column(0), pa.nulls(m, batch.column(0).type)]),
-                 *(pa.concat_arrays([pa.array(c), pa.nulls(m, pa.int64())]) for c in columns),
-                 pa.array([*wide, *[None] * m], pa.list_(pa.int64())),
-                 *(pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(c)])
-                   for c in (ordered[starts[often]].view(np.int64), counts[often].astype(np.int64)))],
-                names=["id", "set", "size", *BITS, "wide", "token", "count"])
+            tokens, counts = ordered[starts[often]].view(np.int64), counts[often].astype(np.int64)
+            nothing = pa.nulls(len(tokens), pa.int64())
+            yield pa.record_batch([pa.nulls(len(tokens), batch.column(0).type), *[nothing] * (2 + BIT_COLUMNS),
+                                   pa.nulls(len(tokens), pa.list_(pa.int64())), tokens, counts], names=names)
 
     return docs.mapInArrow(describe, schema)
 
@@ -171,8 +173,30 @@ def shared_only(tokens: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """node and component (the smallest node that links reach) for the nodes of links (a, b)."""
-    both = written(links.select("a", "b").unionAll(links.select("b", "a")).distinct(), "links")
+    """node and component (the smallest node that links reach) for the nodes of links (a, b).
+
+    One link of each node already connects most of a group. Only links between the groups found
+    that way are followed further, so a large group costs rows in proportion to its size.
+    """
+    links = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    first = _labelled(links.groupBy("a").agg(F.min("b").alias("b")))
+
+    def component(node: str) -> DataFrame:
+        return first.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
+
+    # A node that is only ever the smaller one of a pair has a link from the larger one.
+    across = written(links.join(component("a"), "a", "left").join(component("b"), "b", "left")
+                     .select(F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b")).where("a != b").distinct(), "links")
+    if across.isEmpty():
+        return first
+    merged = _labelled(across).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    every = first.unionAll(across.select(F.explode(F.array("a", "b")).alias("node"), F.col("node").alias("component"))).dropDuplicates(["node"])
+    return every.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+
+
+def _labelled(links: DataFrame) -> DataFrame:
+    """Components of links (a, b): labels spread along links and through the labels themselves."""
+    both = written(links.select("a", "b").unionAll(links.select("b", "a")), "links")
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
         "node", F.least("node", "near").alias("component"))
     while True:

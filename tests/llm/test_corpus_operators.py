@@ -79,6 +79,19 @@ def test_similar_documents(docs, no_docs):
     assert similarity.similar_documents(no_docs).isEmpty()
 
 
+def test_components_of_links(spark):
+    rng = random.Random(6)
+    links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(45)]
+    links = [x for x in links if x[0] != x[1]]
+    label = {x: x for pair in links for x in pair}
+    for a, b in links:
+        low, high = sorted((label[a], label[b]))
+        label = {k: low if v == high else v for k, v in label.items()}
+    for some, expected in ((links, label), ([], {})):
+        got = similarity.connected_components(spark.createDataFrame(some, "a long, b long")).collect()
+        assert {r.node: r.component for r in got} == expected and len(got) == len(expected)
+
+
 def test_suffix_tree_scores(docs, no_docs):
     rows = {r.doc_id: r for r in suffix_tree.score_texts(docs).collect()}
     assert len(rows) == len(TEXTS) and rows[0].n_tokens == 1
