@@ -68,16 +68,25 @@ def runs(symbols: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, n
         length += 1
 
 
+def marked_keys(table: DataFrame) -> tuple[int, np.ndarray]:
+    """A shift, and a bit for each place that the table's keys have after it; at most 64 MB."""
+    shift = 64 - min(max((16 * table.count()).bit_length(), 16), MOST_FILTER_BITS)
+    place = F.shiftrightunsigned("key", shift)
+    words = (table.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(1 << (58 - shift), np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return shift, bits
+
+
 class KeyFilter:
-    """Tells most keys that a table lacks from those it has, in at most 64 MB."""
+    """Tells most keys that a table lacks from those it has.
+
+    Made in the task from :func:`marked_keys`: broadcast objects would need the library there.
+    """
 
-    def __init__(self, table: DataFrame):
-        self.shift = 64 - min(max((16 * table.count()).bit_length(), 16), MOST_FILTER_BITS)
-        place = F.shiftrightunsigned("key", self.shift)
-        words = (table.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
-                 .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow())
-        self.bits = np.zeros(1 << (58 - self.shift), np.uint64)
-        self.bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    def __init__(self, shift: int, bits: np.ndarray):
+        self.shift, self.bits = shift, bits
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         place = keys >> np.uint64(self.shift)
@@ -100,7 +109,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 def count_runs(texts: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
     """key, context, tail and count of the repeated runs of a context of `length` words and a
     next word. shorter: the repeated runs of one word less, without which none can be repeated."""
-    shared = texts.sparkSession.sparkContext.broadcast(KeyFilter(shorter))
+    shared = texts.sparkSession.sparkContext.broadcast(marked_keys(shorter))
 
     def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         context, tail = (np.concatenate(x) for x in zip(*parts))
@@ -109,7 +118,7 @@ def count_runs(texts: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
                                names=["context", "tail", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, parts, held = shared.value, [], 0
+        repeated, parts, held = KeyFilter(*shared.value), [], 0
         for batch in batches:
             for block in word_blocks(batch.column(0), fold_case=True):
                 _, context, tail = next(islice(runs(*tokens(block)), length - 1, None))
@@ -170,10 +179,10 @@ def grow_tree(texts: DataFrame, counts: DataFrame, total: int, scale: float, dep
     return tree, length
 
 
-def _frequent(table: DataFrame, least: float) -> Lookup:
-    """Values of keys that are counted at least so often."""
+def _frequent(table: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that are counted at least so often, and their values."""
     rows = table.where(F.col("count") >= least).select("key", "value").toArrow()
-    return Lookup(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy())
+    return rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy()
 
 
 def score_texts(docs: DataFrame, *, depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,11 +205,12 @@ def score_texts(docs: DataFrame, *, depth: int = DEPTH, id_col: str = "doc_id",
     least = max(1, KNOWN_SHARE * total)
     unseen = float(np.log10(UNSEEN / scale))
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((_frequent(words, least), _frequent(tree, least), KeyFilter(tree)))
+    shared = spark.sparkContext.broadcast((_frequent(words, least), _frequent(tree, least), marked_keys(tree)))
 
     # A row per document with what the broadcast tables tell, and one per document and other key.
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, frequent, in_tree = shared.value
+        words, states, marked = shared.value
+        known, frequent, in_tree = Lookup(*words), Lookup(*states), KeyFilter(*marked)
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for block in word_blocks(batch.column(1), fold_case=True):
