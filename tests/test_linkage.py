@@ -112,10 +112,11 @@ def test_planted_double_listings(spark):
     assert listings.double_listings(raw.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_double_listings_equal_all_pairs(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     got = jobs.double_listings(spark, data_dir).collect()
+    assert got or folder == "odd"
     assert {r.id: r.group_id for r in got} == plain_double_listings(read_table(spark, data_dir, "movies_raw").collect())
 
 
