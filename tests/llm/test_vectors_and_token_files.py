@@ -94,6 +94,15 @@ def test_hard_negatives(embeddings, monkeypatch, leaf, piece):
     assert len(got) == len(set(got)) and set(map(tuple, got)) == _negatives(rows, points, 3)
 
 
+def test_hard_negatives_with_few_or_unusual_rows(spark):
+    rows = [(0, [1.0, 0.0], 1), (1, [1.0, 0.5], 1), (2, [0.9, 0.0], 2), (3, [0.6, 0.0], 2), (4, [-1.0, 0.0], 1), (5, [0.2, 0.0], 3),
+            (6, [1e30, 0.0], 4), (None, [0.9, 0.0], 2), (7, [0.9, 0.0], None)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = hard_negatives.mine_hard_negatives(df, F.col("vec_id") == 0, dimensions=2).collect()
+    # 1 is the only positive with a positive score: 4 scores below nothing. 6 scores above all windows.
+    assert {tuple(r) for r in got} == {(0, 1, 1, 2, 65536, 230 * 256), (0, 1, 2, 3, 65536, 153 * 256)}
+
+
 def test_tree_leaves_out_subtrees():
     rng = np.random.default_rng(2)
     middles = rng.normal(0, 1000, (6, 3))
