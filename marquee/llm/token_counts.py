@@ -28,7 +28,7 @@ from marquee.llm.tables import read_table
 _WS = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                         0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 PRE_TOKEN = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
-KEPT_PRE_TOKENS = 1_000_000
+KEPT_CHARACTERS = 10_000_000  # of counted pre-tokens, at most, before a task starts anew
 CONTEXT_TOKENS = 512
 
 
@@ -45,6 +45,7 @@ class PreTokenCounter:
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         self._pieces: dict[str, int] = {}
+        self._characters = 0
 
     def count(self, text: str) -> int:
         parts = self._added.split(text) if self._added else [text]
@@ -54,9 +55,10 @@ class PreTokenCounter:
         pieces = self._pieces
         new = [p for p in frequency if p not in pieces]
         if new:
-            if len(pieces) > KEPT_PRE_TOKENS:
+            if self._characters > KEPT_CHARACTERS:
                 pieces.clear()
-                new = list(frequency)
+                self._characters, new = 0, list(frequency)
+            self._characters += sum(map(len, new))
             for p, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 pieces[p] = len(e)
         return len(parts) - 1 + sum(pieces[p] * n for p, n in frequency.items())

@@ -323,6 +323,15 @@ def test_token_counts(docs, no_docs):
     assert token_counts.count_tokens(no_docs, path).isEmpty()
 
 
+def test_counted_pre_tokens_are_bounded_by_length(monkeypatch):
+    monkeypatch.setattr(token_counts, "KEPT_CHARACTERS", 500)
+    counter = token_counts.PreTokenCounter(_path("byte_bpe_50k.json"))
+    for k in range(50):
+        text = f"{'long' * 50}{k} sea"
+        assert counter.count(text) == token_counts.PreTokenCounter(_path("byte_bpe_50k.json")).count(text) if k % 10 == 0 else counter.count(text)
+        assert sum(map(len, counter._pieces)) < 1000
+
+
 def test_pipeline(spark, docs, tmp_path):
     folder = str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")
