@@ -128,11 +128,19 @@ def windows(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(rolled[at]), at
 
 
+def hash_run(*words: np.ndarray) -> np.ndarray:
+    """The hashes that :func:`windows` gives runs of these words."""
+    rolled = words[0]
+    for word in words[1:]:
+        rolled = rolled * _BASE + word
+    return mix(rolled)
+
+
 class Lookup:
     """Values by 64-bit key, as two sorted arrays."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, default: float | int = 0):
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")  # quick where the keys are in order
         self.keys, self.values, self.default = keys[order], values[order], default
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
