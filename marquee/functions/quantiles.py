@@ -1,4 +1,4 @@
-"""Exact grouped medians that never hold a whole group in one task.
+"""Exact grouped medians and quantiles that never hold a whole group in one task.
 
 An exact median needs the values at ranks ``floor((n+1)/2)`` and ``ceil((n+1)/2)`` of a
 group. Collecting or sorting a group that holds a third of the catalog in one task does not
@@ -80,3 +80,48 @@ def grouped_with_median(df: DataFrame, keys: list[str], value: str, median_col:
     return (result.join(medians, _on(result, medians, keys), "left")
             .select(*[result[k] for k in keys],
                     *[c for c in result.columns if c not in [*keys, "_n"]], median.alias(median_col)))
+
+
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float],
+                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """``keys`` of each group with non-NULL ``value``, the number of values as ``n``, and a
+    column for each name in ``quantiles``: the exact quantile at its probability.
+
+    A quantile between two ranks is interpolated. All of them come from the same two passes:
+    brackets around each quantile, then a count of every distinct value inside the brackets and
+    of each gap between them as a whole. Groups of up to ``accuracy`` values are one bracket.
+    """
+    eps = BRACKET_ERRORS / accuracy
+    present, v = df.filter(F.col(value).isNotNull()), F.col("_v")
+
+    def around(side: float) -> Column:
+        at = [min(1.0, max(0.0, p + side * eps)) for p in quantiles.values()]
+        return F.percentile_approx(value, at, accuracy)
+
+    small = F.count(F.lit(1)) <= accuracy
+    brackets = present.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.when(small, F.array(F.min(value))).otherwise(around(-1)).alias("_lows"),
+        F.when(small, F.array(F.max(value))).otherwise(around(1)).alias("_highs"))
+    values = present.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_copies"))
+    begun = F.size(F.filter("_lows", lambda low: low <= v))
+    ended = F.size(F.filter("_highs", lambda high: high < v))
+    # A gap's values all lie between those of two brackets, so its least one gives its place.
+    counted = (spread_join(values, brackets, keys, by=["_v"])
+               .withColumn("_in", F.when(begun > ended, v)).withColumn("_gap", F.when(begun == ended, ended))
+               .groupBy(*keys, "_in", "_gap")
+               .agg(F.sum("_copies").alias("_copies"), F.min("_v").alias("_v"), F.first("n").alias("n")))
+    order = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_last", F.sum("_copies").over(order))
+
+    def quantile(p: float) -> Column:
+        place = (F.col("n") - 1) * F.lit(float(p))  # counted from 0
+
+        def at(rank: Column) -> Column:
+            return F.min(F.when((F.col("_last") - F.col("_copies") <= rank) & (rank < F.col("_last")), F.col("_in")))
+
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        found = low + (high - low) * F.max(place - F.floor(place))
+        return F.coalesce(found, F.raise_error(F.lit("the bracket around a quantile missed it; raise the accuracy")).cast("double"))
+
+    return ranked.groupBy(*keys).agg(F.max("n").alias("n"), *(quantile(p).alias(name) for name, p in quantiles.items()))

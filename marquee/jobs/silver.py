@@ -229,6 +229,11 @@ def language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbook.language_summary(_export(spark, data_dir))
 
 
+def language_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of budget, revenue, profit and ROI per market language."""
+    return workbook.language_spread(_export(spark, data_dir))
+
+
 def budget_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per short budget tier: exact median ROI, mean revenue and movie count."""
     return workbook.budget_tier_summary(_export(spark, data_dir))

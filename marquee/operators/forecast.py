@@ -32,12 +32,15 @@ def _with_features(m: DataFrame) -> DataFrame:
     return m.withColumn("log_budget", F.log("budget")).withColumn("names", names)
 
 
-def forecast_revenue(m: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+def forecast_revenue(m: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, features: int = FEATURES) -> DataFrame:
     """Forecasts for silver movies of known budget released on or after ``cutoff``.
 
     Learns from movies of known budget and revenue released before it. Forecasts stay within the
     revenues seen there; without any such movie, the forecast is the budget. actual_revenue is
     NULL while it is unknown.
+
+    Names that share one of the hashed ``features`` share one effect. More features keep more
+    studios apart; the model is solved from a matrix of features by features, which allows up to 4,095.
     """
     funded = m.where(F.col("budget") > 0)
     learning = (_with_features(funded.where((F.col("revenue") > 0) & (F.col("release_date") < F.lit(cutoff))))
@@ -48,7 +51,7 @@ def forecast_revenue(m: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFram
         predicted = coming.withColumn("predicted_revenue", F.col("budget").cast("double"))
     else:
         model = Pipeline(stages=[
-            HashingTF(inputCol="names", outputCol="hashed", numFeatures=FEATURES, binary=True),
+            HashingTF(inputCol="names", outputCol="hashed", numFeatures=features, binary=True),
             VectorAssembler(inputCols=["log_budget", "hashed"], outputCol="features"),
             LinearRegression(labelCol="log_revenue", regParam=RIDGE, standardization=False, solver="normal"),
         ]).fit(learning)

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
 from marquee.functions.matching import match_values
-from marquee.functions.quantiles import grouped_with_median
+from marquee.functions.quantiles import grouped_quantiles, grouped_with_median
 from marquee.functions.skew import spread_join
-from marquee.operators.reports import over_dashboard_export
+from marquee.operators.reports import known_financials, over_dashboard_export
 
 FILTER_DIMENSIONS = ["genres", "production_countries", "production_companies",
                      "language_name", "budget_tier", "release_year"]
+MEASURES = ["budget", "revenue", "net_profit", "roi"]
+PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def summarize(df: DataFrame, keys: list[str], value: str, median_col: str,
@@ -98,6 +100,17 @@ def budget_tier_summary(x: DataFrame, approx: bool = False) -> DataFrame:
             .orderBy("budget_tier"))
 
 
+def language_spread(x: DataFrame) -> DataFrame:
+    """How budget, revenue, profit and ROI spread per market language: exact percentiles.
+
+    Only movies of known budget and revenue count, as a zero stands for an unknown amount.
+    """
+    amounts = known_financials(x).select("language_name", *(F.col(c).cast("double").alias(c) for c in MEASURES))
+    return (grouped_quantiles(amounts.unpivot("language_name", MEASURES, "measure", "amount"),
+                              ["language_name", "measure"], "amount", PERCENTILES)
+            .withColumnRenamed("n", "movie_count").orderBy("language_name", "measure"))
+
+
 # Reference SQL (DuckDB dialect) over ``movies_raw``; tests compare each sheet with it.
 
 FILTER_DOMAINS_SQL = over_dashboard_export("""
@@ -147,6 +160,15 @@ SELECT budget_tier, median(roi) AS median_roi, avg(revenue) AS avg_revenue,
 FROM x GROUP BY budget_tier
 """)
 
+LANGUAGE_SPREAD_SQL = over_dashboard_export(f"""
+SELECT language_name, measure, count(*) AS movie_count,
+       {", ".join(f"quantile_cont(amount, {p}) AS {name}" for name, p in PERCENTILES.items())}
+FROM ({" UNION ALL ".join(
+    f"SELECT language_name, '{c}' AS measure, CAST({c} AS DOUBLE) AS amount FROM x WHERE budget > 0 AND revenue > 0"
+    for c in MEASURES)})
+WHERE amount IS NOT NULL GROUP BY language_name, measure
+""")
+
 TIER_LANGUAGE_MATRIX_SQL = over_dashboard_export("""
 SELECT budget_tier, language_name, count(*) AS movie_count, avg(roi) AS avg_roi,
        count(*) FILTER (WHERE budget > 0 AND net_profit > 0)

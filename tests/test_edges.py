@@ -342,6 +342,26 @@ def test_exact_median_matches_brute_force(spark, accuracy):
     assert got["none"] == (None, 3)
 
 
+@pytest.mark.parametrize("accuracy", [20, 100, 10_000])
+def test_exact_quantiles_match_sorting(spark, accuracy):
+    import numpy as np
+
+    from marquee.functions.quantiles import grouped_quantiles
+
+    rng = random.Random(6)
+    rows = [("big", rng.uniform(-5, 5)) for _ in range(3001)] + [("few", float(i * i)) for i in range(10)]
+    rows += [("copies", rng.choice([-1.0, -1.0, -1.0, 0.5, 2.0])) for _ in range(999)]
+    rows += [("one", 4.0), (None, 1.5), (None, 2.5), ("big", None), ("none", None)]
+    ranks = {"least": 0.0, "low": 0.01, "third": 1 / 3, "half": 0.5, "more": 0.55, "high": 0.9, "most": 1.0}
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in grouped_quantiles(df, ["g"], "v", ranks, accuracy).collect()}
+    assert set(got) == {"big", "few", "copies", "one", None}
+    for group, row in got.items():
+        values = [v for g, v in rows if g == group and v is not None]
+        assert row.n == len(values)
+        assert [row[name] for name in ranks] == pytest.approx(list(np.quantile(values, list(ranks.values()))))
+
+
 def test_token_matching_is_whole_parts(spark):
     s_df = spark.createDataFrame([("Niger, France",), ("Nigeria",), (" niger ",)], "s string")
     v_df = spark.createDataFrame([("Niger",), ("france",)], "v string")

@@ -64,6 +64,7 @@ MORE_CASES = [
     ("genre_summary", jobs.genre_summary, workbook.GENRE_SUMMARY_SQL),
     ("country_summary", jobs.country_summary, workbook.COUNTRY_SUMMARY_SQL),
     ("language_summary", jobs.language_summary, workbook.LANGUAGE_SUMMARY_SQL),
+    ("language_spread", jobs.language_spread, workbook.LANGUAGE_SPREAD_SQL),
     ("budget_tier_summary", jobs.budget_tier_summary, workbook.BUDGET_TIER_SUMMARY_SQL),
     ("sync_genre_list", jobs.sync_genre_list, companies.SYNC_GENRE_LIST_SQL),
     ("sync_country_list", jobs.sync_country_list, companies.SYNC_COUNTRY_LIST_SQL),
