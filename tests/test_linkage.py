@@ -159,3 +159,15 @@ def test_removed_aliases_are_found_again(spark, data_root):
     removed = aliases.where("alias = upper(alias) or alias like '% India' or alias like '% International'")
     got = {r.company_name: r.canonical_company for r in companies.suggest_aliases(jobs.silver(spark, data_dir), aliases.subtract(removed)).collect()}
     assert all(got[r.alias] == r.canonical for r in removed.collect() if r.alias in got) and len(got) >= 8
+
+
+def test_a_common_ending_does_not_bring_names_together(spark):
+    # Names made up for the test: different beginnings, one ending.
+    rng = random.Random(4)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=8)) + " motion pictures" for _ in range(300)]
+    names += [names[0].replace("motion", "moton"), "x" + names[1][2:]]
+    texts = spark.createDataFrame([(n,) for n in names], "name string")
+    shorter = texts.select(F.col("name").alias("a"), F.explode(similar.shorter_keys("name")).alias("key"))
+    longer = texts.select(F.col("name").alias("b"), F.explode(similar.longer_keys("name")).alias("key"))
+    met = {tuple(r) for r in shorter.join(longer, "key").where("a <> b").select("a", "b").distinct().collect()}
+    assert {(names[300], names[0]), (names[301], names[1])} <= met and len(met) < 30
