@@ -120,12 +120,14 @@ def to_silver_columns(best: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .select(*schemas.SILVER_COLUMNS, *keep))
 
 
-def clean_movies(raw: DataFrame) -> DataFrame:
+def clean_movies(raw: DataFrame, compacted: bool = False) -> DataFrame:
     """The silver movie table: valid rows, best observation per id, typed and derived columns.
 
-    One shuffle (on ``id``) for the deduplication; everything else is narrow.
+    One shuffle (on ``id``) for the deduplication; everything else is narrow. ``compacted``
+    says that ``raw`` has one row per id already: there is nothing to choose or to shuffle.
     """
-    return to_silver_columns(best_record(valid_rows(raw)))
+    valid = valid_rows(raw)
+    return to_silver_columns(valid if compacted else best_record(valid))
 
 
 def compact_bronze(raw: DataFrame) -> DataFrame:

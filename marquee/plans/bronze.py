@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.operators import clean, ingest
 from marquee.sources import landed
-from marquee.sources.tables import TableStore
+from marquee.sources.tables import PARQUET_OPTIONS, TableStore
 
 
 def bronze_store(spark: SparkSession, root: str, base: str | None = None) -> TableStore:
     """The raw table kept at ``root``; ``base`` is an existing raw dataset it starts from,
     read in place."""
-    return TableStore(spark, root, schemas.MOVIES_RAW, base=base)
+    return TableStore(spark, root, schemas.MOVIES_RAW, options=PARQUET_OPTIONS, base=base)
 
 
 def seed_bronze(spark: SparkSession, root: str, raw: DataFrame) -> TableStore:
@@ -73,6 +73,15 @@ def compact(store: TableStore) -> DataFrame:
     return _replace_compacted(store, compacted_rows(store))
 
 
+def silver_rows(store: TableStore) -> DataFrame:
+    """Silver of the current snapshot, as a plan. Until something is appended to a compacted
+    snapshot it has one row per id, and the table isn't shuffled."""
+    version = store.current_version()
+    compacted = (version is not None and store.has_mark(version, COMPACTED)
+                 and not store.has_batches(version))
+    return clean.clean_movies(store.read(version), compacted=compacted)
+
+
 def merge_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     """Upsert a batch of raw rows: the new table is the compaction of the table and the batch.
 

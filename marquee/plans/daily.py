@@ -59,7 +59,7 @@ def daily_ingest_run(spark: SparkSession, store: TableStore, pages: DataFrame,
 
     def publish_all():
         # Silver is written once per run; the extracts are derived from the written table.
-        silver = publish.materialize_silver(spark, clean.clean_movies(store.read()),
+        silver = publish.materialize_silver(spark, bronze_plans.silver_rows(store),
                                             f"{store.root}/_silver")
         publish.publish_extracts(spark, silver, aliases, extracts_root, persist=False)
 

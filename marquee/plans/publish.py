@@ -18,7 +18,7 @@ from pyspark.storagelevel import StorageLevel
 from marquee import schemas
 from marquee.operators import companies
 from marquee.operators.clean import over_silver
-from marquee.sources.tables import TableStore
+from marquee.sources.tables import PARQUET_OPTIONS, TableStore
 
 # Options for writing and reading extracts without loss. NULL is written as an empty
 # unquoted field and the empty string as an empty quoted one.
@@ -91,7 +91,7 @@ def extract_store(spark: SparkSession, root: str, name: str) -> TableStore:
 
 def silver_store(spark: SparkSession, root: str) -> TableStore:
     """The written silver table kept at ``root``."""
-    return TableStore(spark, root, schemas.MOVIES_SILVER)
+    return TableStore(spark, root, schemas.MOVIES_SILVER, options=PARQUET_OPTIONS)
 
 
 def materialize_silver(spark: SparkSession, m: DataFrame, root: str) -> DataFrame:

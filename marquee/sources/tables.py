@@ -52,6 +52,9 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+# For tables that are written whole again and again: smaller files than by default.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 _VERSION = re.compile(r"v=(\d+)$")
 
 
@@ -129,6 +132,12 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema)
         return self._reader().option("recursiveFileLookup", "true").load(found)
 
+    def has_batches(self, version: int) -> bool:
+        """Whether a snapshot has folders of appended batches."""
+        path = self._version_path(version)
+        fs, jvm = _hadoop_fs(self.spark, path)
+        return bool(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")))
+
     def mark(self, version: int, name: str) -> None:
         """Record a fact about a complete snapshot (an empty file named ``name`` in it)."""
         touch(self.spark, f"{self._version_path(version)}/{name}")

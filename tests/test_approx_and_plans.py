@@ -108,3 +108,22 @@ def test_incremental_compaction_does_not_shuffle_kept_rows(spark, data_root, tmp
     # rows reach the exchange in front of the window.
     assert "LeftAnti, BuildRight" in plan
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_silver_of_a_compacted_table_is_not_shuffled(spark, data_root, tmp_path):
+    from oracle import normalise
+
+    from marquee.plans import bronze
+
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "movies_raw")
+    store = bronze.bronze_store(spark, str(tmp_path / "raw"))
+    store.replace(raw)
+    compacted = bronze.compact(store)
+    silver = bronze.silver_rows(store)
+    assert "Exchange" not in _plan(silver)
+    assert normalise(silver.collect()) == normalise(clean.clean_movies(compacted).collect())
+    # Appended rows can repeat an id, so a choice has to be made again.
+    store.append(raw, "again")
+    silver = bronze.silver_rows(store)
+    assert silver.count() == silver.select("id").distinct().count()
+    assert normalise(silver.collect()) == normalise(clean.clean_movies(store.read()).collect())
