@@ -34,12 +34,16 @@ from marquee.session import new_work_dir
 BLOCK_IDS = 1 << 21
 TEXT_BYTES = 1 << 24
 END_ID = 1
+MARK = " \x01 "         # between words that are tokenized together
+JOINED_WORDS = 50
+JOINED_TEXTS = 200      # given to the tokenizer at once
 
 
 class WordTokenizer:
     """Token ids of texts under a tokenizer that never merges across white space.
 
-    Each distinct word of a column is tokenized once.
+    Each distinct word of a column is tokenized once, together with many others: the library
+    needs a kilobyte and much of its time for every text, however short.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -50,26 +54,44 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
+        mark = self._encode([MARK])[0]
+        self._mark_id = mark[0] if len(mark) == 1 else -1
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _pieces(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word, and the end id as those of one more."""
+        ids, lengths = [], []
+        for at in range(0, len(words), JOINED_WORDS * JOINED_TEXTS):
+            some = words[at:at + JOINED_WORDS * JOINED_TEXTS].to_pylist()
+            groups = [some[k:k + JOINED_WORDS] for k in range(0, len(some), JOINED_WORDS)]
+            for group, found in zip(groups, self._encode([MARK.join(g) + MARK for g in groups])):
+                marks = np.flatnonzero(found == self._mark_id)
+                if len(marks) == len(group):
+                    ids.append(np.delete(found, marks))
+                    lengths.append(np.diff(marks, prepend=-1) - 1)
+                else:  # a word has the mark's id itself
+                    alone = self._encode(group)
+                    ids += alone
+                    lengths.append(np.fromiter(map(len, alone), np.int64, len(alone)))
+        ends = np.cumsum(np.concatenate([[0], *lengths, [1]]), dtype=np.int64)
+        return pa.LargeListArray.from_arrays(ends, np.concatenate([*ids, [self._end_id]]).astype(np.int32))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after the other, and each text's number of them."""
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         words = split.flatten().dictionary_encode()
-        pieces = [e.ids for e in self._tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-        pieces.append([self._end_id])
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        pool = np.fromiter((i for p in pieces for i in p), np.int64, int(lengths.sum()))
+        pieces = self._pieces(words.dictionary)
         # The words in order, with the end id as the last word of each text.
         ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False)) + np.arange(len(split))
-        order = np.full(len(words) + len(split), len(pieces) - 1)
+        order = np.full(len(words) + len(split), len(pieces) - 1, np.int32)
         inside = np.ones(len(order), bool)
         inside[ends] = False
         order[inside] = words.indices.to_numpy(zero_copy_only=False)
-        sizes = lengths[order]
-        after = np.cumsum(sizes)
-        first = (np.cumsum(lengths) - lengths)[order]
-        ids = pool[np.repeat(first - after + sizes, sizes) + np.arange(len(order) and after[-1])]
-        return ids, np.diff(after[ends], prepend=0)
+        placed = pieces.take(pa.array(order))
+        after = placed.offsets.to_numpy()[1:]
+        return placed.values.to_numpy(), np.diff(after[ends], prepend=0)
 
 
 def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:

@@ -171,3 +171,26 @@ def test_token_file_checksums(spark, tmp_path):
     rows = [tuple(r) for r in token_files.document_token_files(spark, str(tmp_path)).orderBy("doc_id").collect()]
     end = np.array([1], "<u4").tobytes()
     assert rows[0] == (1, 0, 1, zlib.crc32(end)) and rows[1][:3] == (2, 1, 3)
+
+
+def test_words_are_tokenized_together():
+    import pyarrow as pa
+
+    tokenizer, texts = token_files.WordTokenizer(_path(), 1), 0
+    library = tokenizer._tokenizer
+    # Made-up words: some hold the mark that stands between words, or the name of a special token.
+    words = [f"w{i}x" for i in range(5000)] + ["\x01", "a\x01b", "\x01\x01", "a<|endoftext|>b", "é", "́", " ", " x"]
+    column = pa.array([" ".join(words), None, "\x01 \x01", words[0]])
+
+    class Counting:
+        def encode_batch_fast(self, batch, **options):
+            nonlocal texts
+            texts += len(batch)
+            return library.encode_batch_fast(batch, **options)
+
+    tokenizer._tokenizer = Counting()
+    ids, lengths = tokenizer(column)
+    expected = [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in column.to_pylist()]
+    assert ids.tolist() == [i for e in expected for i in e]
+    assert lengths.tolist() == [len(e) for e in expected]
+    assert texts < len(words) / 10
