@@ -16,6 +16,8 @@ Blocks are decoded independently, so a reader needs only the blocks it asks for.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -37,46 +39,107 @@ END_ID = 1
 MARK = " \x01 "         # between words that are tokenized together
 JOINED_WORDS = 50
 JOINED_TEXTS = 200      # given to the tokenizer at once
+STOPS = ".,;:!?"
+KEPT_WORDS = 1 << 19    # whose ids a task remembers
 
 
 class WordTokenizer:
     """Token ids of texts under a tokenizer that never merges across white space.
 
-    Each distinct word of a column is tokenized once, together with many others: the library
-    needs a kilobyte and much of its time for every text, however short.
+    Each distinct word of a task is tokenized once, together with many others: the library needs
+    a kilobyte and much of its time for every text, however short. Words of letters share their
+    ids with those that only differ in what the tokenizer treats apart or alike: stops at the
+    end, and the case of A-Z.
     """
 
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._end_id = end_id
         mark = self._encode([MARK])[0]
         self._mark_id = mark[0] if len(mark) == 1 else -1
+        # Added tokens are found before all else, so none may fit into words of letters and stops.
+        apart = all(re.search(rf"[^\w\s{STOPS}]", t.content) for t in tokenizer.get_added_tokens_decoder().values())
+        self._cuts_stops = apart and tokenizer.pre_tokenizer is not None and all(
+            len(tokenizer.pre_tokenizer.pre_tokenize_str(f"a{stop}")) == 2 for stop in STOPS)
+        self._folds_case = apart and tokenizer.normalizer is not None and (
+            tokenizer.normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase)
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.int32()))
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _marked(self, groups: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All ids of each group of words, and each word's number of them."""
+        joined = pc.binary_join(groups, pa.scalar(MARK, groups.type.value_type)).to_pylist()
+        for group, found in zip(groups, self._encode([j + MARK for j in joined])):
+            marks = np.flatnonzero(found == self._mark_id)
+            if len(marks) == len(group):
+                yield np.delete(found, marks), np.diff(marks, prepend=-1) - 1
+            else:  # a word has the mark's id itself
+                alone = self._encode(group.as_py())
+                yield np.concatenate(alone), np.fromiter(map(len, alone), np.int64, len(alone))
+
+    def _unmarked(self, groups: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for words of letters, whose last ids tell them apart."""
+        for k, found in enumerate(self._encode(pc.binary_join(groups, pa.scalar(" ", groups.type.value_type)).to_pylist())):
+            last = np.flatnonzero(self._ends_word[found])
+            if len(last) == len(groups[k]) and last[-1] == len(found) - 1:
+                yield found, np.diff(last, prepend=-1)
+            else:  # a word is divided or has unknown characters
+                yield from self._marked(groups[k:k + 1])
+
+    def _kept(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word; only new words are tokenized."""
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self._words)))
+        if len(self._words) + len(new) > KEPT_WORDS:
+            self._forget()
+            new = words
+        letters = pc.utf8_is_alpha(new)
+        for some, tokenize in ((new.filter(letters), self._unmarked), (new.filter(pc.invert(letters)), self._marked)):
+            ids, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+            for at in range(0, len(some), JOINED_WORDS * JOINED_TEXTS):
+                part = some[at:at + JOINED_WORDS * JOINED_TEXTS]
+                ends = np.append(np.arange(0, len(part), JOINED_WORDS), len(part))
+                for found, counts in tokenize(pa.ListArray.from_arrays(ends, part)):
+                    ids.append(found)
+                    lengths.append(counts)
+            found = pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(lengths)), np.concatenate(ids))
+            self._words, self._ids = pa.concat_arrays([self._words, some]), pa.concat_arrays([self._ids, found])
+        return self._ids.take(pc.index_in(words, value_set=self._words))
+
     def _pieces(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of each word, and the end id as those of one more."""
-        ids, lengths = [], []
-        for at in range(0, len(words), JOINED_WORDS * JOINED_TEXTS):
-            some = words[at:at + JOINED_WORDS * JOINED_TEXTS].to_pylist()
-            groups = [some[k:k + JOINED_WORDS] for k in range(0, len(some), JOINED_WORDS)]
-            for group, found in zip(groups, self._encode([MARK.join(g) + MARK for g in groups])):
-                marks = np.flatnonzero(found == self._mark_id)
-                if len(marks) == len(group):
-                    ids.append(np.delete(found, marks))
-                    lengths.append(np.diff(marks, prepend=-1) - 1)
-                else:  # a word has the mark's id itself
-                    alone = self._encode(group)
-                    ids += alone
-                    lengths.append(np.fromiter(map(len, alone), np.int64, len(alone)))
-        ends = np.cumsum(np.concatenate([[0], *lengths, [1]]), dtype=np.int64)
-        return pa.LargeListArray.from_arrays(ends, np.concatenate([*ids, [self._end_id]]).astype(np.int32))
+        stems = pc.ascii_rtrim(words, STOPS) if self._cuts_stops else words
+        cut = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
+        # Only after these letters: others can end in a mark once normalized, which would join the stops.
+        usual = pc.and_(pc.utf8_is_alpha(stems), pc.or_(pc.invert(cut), pc.match_substring_regex(stems, "[A-Za-zß-öø-ÿ]$")))
+        cut = pc.and_(cut, usual)
+        stems = pc.if_else(usual, pc.ascii_lower(stems) if self._folds_case else stems, words)
+        stops = pc.replace_substring_regex(words.filter(cut), f"^.*[^{STOPS}]", "")
+        # The stops of a word, if any, follow its stem.
+        cut = cut.to_numpy(zero_copy_only=False)
+        stem_at = np.arange(len(words)) + np.cumsum(cut) - cut
+        order = np.zeros(len(words) + len(stops), np.int64)
+        order[stem_at] = np.arange(len(words))
+        order[stem_at[cut] + 1] = len(words) + np.arange(len(stops))
+        parts = pa.concat_arrays([stems, stops]).dictionary_encode()
+        found = self._kept(parts.dictionary).take(parts.indices.take(pa.array(order)))
+        ends = found.offsets.to_numpy()
+        ids = np.append(found.values.to_numpy(), np.int32(self._end_id))
+        return pa.LargeListArray.from_arrays(np.concatenate([ends[stem_at], ends[-1:], ends[-1:] + 1]), ids)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after the other, and each text's number of them."""

@@ -194,3 +194,29 @@ def test_words_are_tokenized_together():
     assert ids.tolist() == [i for e in expected for i in e]
     assert lengths.tolist() == [len(e) for e in expected]
     assert texts < len(words) / 10
+
+
+@pytest.mark.parametrize("kept", [3, token_files.KEPT_WORDS])
+def test_alike_words_are_tokenized_once(monkeypatch, kept):
+    import pyarrow as pa
+
+    monkeypatch.setattr(token_files, "KEPT_WORDS", kept)
+    tokenizer, given = token_files.WordTokenizer(_path(), 1), []
+    library = tokenizer._tokenizer
+
+    class Noting:
+        def encode_batch_fast(self, batch, **options):
+            given.extend(batch)
+            return library.encode_batch_fast(batch, **options)
+
+    tokenizer._tokenizer = Noting()
+    # Made-up words: letters that change with their case or what follows, stops inside, and names of special tokens.
+    odd = ["É.", "é,", "é,", "x́,", "ΟΔΟΣ.", "ΟΔΟΣ", "Don't.", "DON'T", "a.B,", "K.", "İ.", "ﬁ!", "日本.", "ǅ,", "ª;", "...", "x..?",
+           "<|ENDOFTEXT|>", "<|endoftext|>.", "A<|endoftext|>", "7.", "_a.", "\x01.", "ⅷ.", "a​."]
+    for column in (["Sea, SEA sea. river", None, "sea!? RIVER;"], [" ".join(odd), "Sea."], odd, ["sea"]):
+        ids, lengths = tokenizer(pa.array(column))
+        expected = [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in column]
+        assert ids.tolist() == [i for e in expected for i in e]
+        assert lengths.tolist() == [len(e) for e in expected]
+    if kept > 3:
+        assert sum(text.lower().split().count("sea") for text in given) == 1
