@@ -140,6 +140,24 @@ def test_suffix_tree_keeps_rare_and_long_contexts(spark):
     assert longest >= 3 and tree[int(suffix_tree.run_key(context, tail).view(np.int64)[1])] > 0
 
 
+def test_suffix_tree_in_one_pass_and_in_many_branches(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = spark.createDataFrame([(i, " ".join(rng.choices(["the", *"abcdefgh"], [9, *range(1, 9)], k=60))) for i in range(80)] * 2, "doc_id long, text string")
+    tables, written = [], suffix_tree.written
+    monkeypatch.setattr(suffix_tree, "written", lambda df, purpose: tables.append(purpose) or written(df, purpose))
+
+    def scores(depth):
+        tables.clear()
+        rows = sorted(tuple(r) for r in suffix_tree.score_texts(texts, depth=depth).collect())
+        return rows, len(tables)
+
+    whole, stored = scores(5)
+    assert scores(2)[1] == stored   # longer contexts need no more passes over the texts
+    monkeypatch.setattr(suffix_tree, "BRANCH_PLACES", 500)
+    for one, split in zip(whole, scores(5)[0], strict=True):
+        assert split == pytest.approx(one)
+
+
 def test_quality_rules(docs, no_docs):
     rows = {r.doc_id: r for r in fertility.quality_rules(docs, _path("piece_bpe_32k.model")).collect()}
     for i, text in enumerate(TEXTS):
