@@ -140,6 +140,11 @@ def test_suffix_tree_keeps_rare_and_long_contexts(spark):
     assert longest >= 3 and tree[int(suffix_tree.run_key(context, tail).view(np.int64)[1])] > 0
 
 
+def test_suffix_tree_scores_a_lone_empty_text(spark):
+    row, = suffix_tree.score_texts(spark.createDataFrame([(0, None)], "doc_id long, text string")).collect()
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (1, 1, 1) and row.score == pytest.approx(row.base_score)
+
+
 def test_suffix_tree_in_one_pass_and_in_many_branches(spark, monkeypatch):
     rng = random.Random(4)
     texts = spark.createDataFrame([(i, " ".join(rng.choices(["the", *"abcdefgh"], [9, *range(1, 9)], k=60))) for i in range(80)] * 2, "doc_id long, text string")
